@@ -73,6 +73,11 @@ def coerce_numeric(x: Column | str) -> Column:
     return F.coalesce(nan_to_null(v), F.lit(0.0))
 
 
+def zero_if_missing(x: Column | str) -> Column:
+    """A numeric column as double, with NULL and NaN as 0.0; infinity is kept."""
+    return F.coalesce(nan_to_null(_col(x).cast("double")), F.lit(0.0))
+
+
 def bucketize(
     x: Column | str,
     edges: Sequence[float] = BUCKET_EDGES,

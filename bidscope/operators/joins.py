@@ -1,0 +1,21 @@
+"""Join helpers that broadcast only what has been measured to be small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Mark `small` for broadcast when it has at most `max_rows` rows.
+
+    The side is cached and counted first (it is meant to be an aggregate or
+    lookup table, so caching it is cheap); beyond the limit it is returned
+    unmarked and Spark plans a shuffle join, with adaptive skew handling.
+    """
+    small = small.cache()
+    if small.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(small)
+    return small
