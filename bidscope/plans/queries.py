@@ -14,7 +14,7 @@ from bidscope.functions.calendar import add_calendar, add_season_flags, label_se
 from bidscope.operators import bidding, cleaning, encoding, projection, reports, splitting, standin
 from bidscope.operators.ranking import global_positions
 from bidscope.plans.workspace import Workspace
-from bidscope.sources import snapshots
+from bidscope.sources import exports, snapshots
 
 
 # Raw table checks --------------------------------------------------------------
@@ -307,3 +307,31 @@ def segment_lift_by_scenario(spark: SparkSession, folder: str) -> DataFrame:
     ws = Workspace(spark, folder)
     return reports.segment_lift(ws.aligned, ws.projection_all, "market", scenario=True)
 
+
+
+# Platform exports ------------------------------------------------------------------
+def ingest_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed snapshot rows parsed from raw export lines, matched by header name."""
+    return exports.ingest_exports(Workspace(spark, folder).export_lines)
+
+
+def quarantine_export_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Export data lines whose field count does not match their header."""
+    return exports.quarantine_lines(Workspace(spark, folder).export_lines)
+
+
+def export_missing_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Required snapshot columns missing from each export file's header."""
+    return exports.missing_columns(Workspace(spark, folder).export_lines)
+
+
+def coerce_export_measures(spark: SparkSession, folder: str) -> DataFrame:
+    """The five measures of export data lines as numbers, unparseable as zero."""
+    return exports.coerce_export_measures(Workspace(spark, folder).export_lines)
+
+
+def clean_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Export rows cleaned like the snapshot table, clipped on their own quantiles."""
+    typed = exports.ingest_exports(Workspace(spark, folder).export_lines)
+    cleaned, _ = cleaning.clean_and_engineer(typed, key=exports.EXPORT_KEY)
+    return cleaned

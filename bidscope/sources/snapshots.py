@@ -98,7 +98,7 @@ def read_csv(
     for f in schema.fields:
         c = F.col(f.name)
         if isinstance(f.dataType, T.DateType):
-            c = F.try_to_date(c, F.lit("yyyy-MM-dd"))
+            c = F.try_to_date(c, "yyyy-MM-dd")
         elif isinstance(f.dataType, T.StringType):
             pass
         else:
