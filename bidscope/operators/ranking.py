@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bidscope.session import checkpoint_root
+
 _PID = "__pid"
 _IDX = "__idx"
 
@@ -27,6 +29,7 @@ def global_positions(df: DataFrame, order: Sequence[Column], name: str = "positi
     checkpoint folder on the session's context.
     """
     spark = df.sparkSession
+    checkpoint_root(spark)
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     laid_out = df.repartitionByRange(n_parts, *order).sortWithinPartitions(*order)
     tagged = laid_out.withColumns(

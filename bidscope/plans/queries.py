@@ -6,14 +6,19 @@ collected except the few bounded scalars the stages need.
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidscope.config import CLIP_COLUMNS, SEASON_FLAGS
 from bidscope.functions.calendar import add_calendar, add_season_flags, label_seasons
-from bidscope.operators import bidding, cleaning, encoding, projection, reports, splitting, standin
+from bidscope.operators import bidding, cleaning, encoding, model, projection, reports, splitting, standin
 from bidscope.operators.ranking import global_positions
+from bidscope.plans import stages
 from bidscope.plans.workspace import Workspace
+from bidscope.session import checkpoint_root, run_folder
 from bidscope.sources import exports, snapshots
 
 
@@ -335,3 +340,79 @@ def clean_exports(spark: SparkSession, folder: str) -> DataFrame:
     typed = exports.ingest_exports(Workspace(spark, folder).export_lines)
     cleaned, _ = cleaning.clean_and_engineer(typed, key=exports.EXPORT_KEY)
     return cleaned
+
+
+# Model -----------------------------------------------------------------------------
+def _fit(ws: Workspace) -> tuple[model.FittedModel, DataFrame]:
+    features = splitting.prepare_splits(ws.cleaned)[0]
+    return model.fit_vpc_model(features), features
+
+
+def fit_vpc_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit the value-per-click model; train and valid rows, MAE, R² and a mean baseline's MAE.
+
+    The fitted model and its metrics are saved under the checkpoint folder.
+    """
+    ws = Workspace(spark, folder)
+    fitted, _ = _fit(ws)
+    model.save_model(spark, fitted, run_folder(spark, "vpc-model"))
+    return model.metrics_frame(spark, fitted)
+
+
+def predict_vpc(spark: SparkSession, folder: str) -> DataFrame:
+    """Model predictions for every valid and test row."""
+    fitted, features = _fit(Workspace(spark, folder))
+    scored = fitted.predict(features.where(F.col("split").isin("valid", "test")))
+    return scored.select("row_id", "split", "value_per_click_pred")
+
+
+def feature_importances(spark: SparkSession, folder: str) -> DataFrame:
+    """The model's encoded input features ranked by importance."""
+    fitted, _ = _fit(Workspace(spark, folder))
+    return model.importances_frame(spark, fitted)
+
+
+def model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """Save the model and metrics, load them in a new session, and compare test predictions."""
+    fitted, features = _fit(Workspace(spark, folder))
+    path = run_folder(spark, "vpc-model")
+    model.save_model(spark, fitted, path)
+    fresh = spark.newSession()
+    loaded = model.load_model(fresh, path)
+    same = all(fitted.metrics[k] == loaded.metrics[k] for k in ("mae", "r2"))
+    test = features.where(F.col("split") == "test")
+    before = fitted.predict(test).select("row_id", F.col("value_per_click_pred").alias("pred_before"))
+    after = loaded.predict(test).select("row_id", F.col("value_per_click_pred").alias("pred_after"))
+    joined = before.join(after, "row_id", "inner")
+    return joined.select("row_id", "pred_before", "pred_after", F.lit(same).alias("metrics_equal"))
+
+
+def _model_recommendations(ws: Workspace) -> DataFrame:
+    fitted, _ = _fit(ws)
+    test = ws.split.where(F.col("split") == "test")
+    return bidding.recommendations(fitted.predict(test))
+
+
+def train_and_recommend(spark: SparkSession, folder: str) -> DataFrame:
+    """Bid recommendations for test rows from the fitted model's predictions."""
+    return _model_recommendations(Workspace(spark, folder))
+
+
+def compare_model_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily comparison when the bids come from the fitted model."""
+    ws = Workspace(spark, folder)
+    ws.use_recommendations(_model_recommendations(ws))
+    return ws.comparison()
+
+
+def run_all_stages(spark: SparkSession, folder: str) -> DataFrame:
+    """Run cleaning, splitting, training and comparison, resuming a stopped run.
+
+    Outputs go to a folder under the checkpoint root named after the input
+    folder, so a rerun finds and resumes the earlier run.
+    """
+    ws = Workspace(spark, folder)
+    name = "run-all-" + hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:12]
+    out = os.path.join(checkpoint_root(spark), "bidscope", name)
+    paths = stages.run_stages(spark, ws.path("ad_performance"), ws.path("scenarios"), out)
+    return spark.read.parquet(os.path.join(paths["reports"], "kpi_summary"))

@@ -4,6 +4,7 @@ where jobs cut lineage and keep streaming progress."""
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -36,14 +37,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by `spark.checkpoint.dir` (or set on the context).
 
     Jobs write intermediate tables and streaming progress under it, so that a
-    lost executor or a restarted job finds them. It must be set: on a cluster
-    it names shared storage, never a machine-local folder.
+    lost executor or a restarted job finds them. On a cluster it must be set
+    and name shared storage; only a local-mode session without one gets a
+    fresh folder of its own (and the context's checkpoint folder is set to it).
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    sc = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder before running this job")
+        if not sc.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder before running this job")
+        root = tempfile.mkdtemp(prefix="bidscope-checkpoints-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root
 
 

@@ -58,19 +58,36 @@ def _data_lines(lines: DataFrame) -> DataFrame:
     return lines.where((F.col("line_no") > 1) & (text != "")).withColumn("__text", text)
 
 
-def _with_header(lines: DataFrame) -> DataFrame:
+def header_positions(header_lines: DataFrame) -> DataFrame:
+    """Per file: the header's field count and the position of every required column."""
+    return headers(header_lines).select(
+        "file_name",
+        F.size("header").alias("expected"),
+        *[F.array_position("header", c).cast("int").alias(f"__pos_{c}") for c in REQUIRED_EXPORT_COLUMNS],
+    )
+
+
+def _with_header(lines: DataFrame, positions: DataFrame | None = None, how: str = "inner") -> DataFrame:
     """Data lines joined to their file's header and field positions.
 
     One header row per file; joined on file_name, with adaptive skew
     handling splitting a file that holds many lines.
     """
-    hdr = headers(lines).select(
-        "file_name",
-        F.size("header").alias("expected"),
-        *[F.array_position("header", c).cast("int").alias(f"__pos_{c}") for c in REQUIRED_EXPORT_COLUMNS],
-    )
+    hdr = header_positions(lines) if positions is None else positions
     data = _data_lines(lines).withColumn("__fields", csv_fields(F.col("__text")))
-    return data.join(hdr, "file_name", "inner").withColumn("fields", F.size("__fields"))
+    return data.join(hdr, "file_name", how).withColumn("fields", F.size("__fields"))
+
+
+def typed_rows(joined: DataFrame) -> DataFrame:
+    """Typed snapshot columns of data lines already joined to their header positions."""
+    ok = joined.where(F.col("fields") == F.col("expected"))
+    return ok.select(*EXPORT_KEY, *[_typed(n, t).alias(n) for n, t in SNAPSHOT_FIELDS])
+
+
+def rejected_rows(joined: DataFrame) -> DataFrame:
+    """Data lines (joined to their header) whose field count differs from the header's."""
+    bad = joined.where(F.col("fields") != F.col("expected"))
+    return bad.select(*EXPORT_KEY, "line", F.col("fields").cast("int"), F.col("expected").cast("int"))
 
 
 def _field(name: str) -> Column:
@@ -100,14 +117,12 @@ def ingest_exports(lines: DataFrame) -> DataFrame:
     extra columns are dropped; an empty field is NULL; numbers must be finite
     decimals (whole numbers for count columns), dates yyyy-mm-dd.
     """
-    joined = _with_header(lines).where(F.col("fields") == F.col("expected"))
-    return joined.select(*EXPORT_KEY, *[_typed(n, t).alias(n) for n, t in SNAPSHOT_FIELDS])
+    return typed_rows(_with_header(lines))
 
 
 def quarantine_lines(lines: DataFrame) -> DataFrame:
     """Data lines whose field count differs from their file header's, verbatim."""
-    joined = _with_header(lines).where(F.col("fields") != F.col("expected"))
-    return joined.select(*EXPORT_KEY, "line", F.col("fields").cast("int"), F.col("expected").cast("int"))
+    return rejected_rows(_with_header(lines))
 
 
 def missing_columns(lines: DataFrame) -> DataFrame:
