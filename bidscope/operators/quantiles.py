@@ -36,7 +36,7 @@ DEFAULT_MAX_CANDIDATES = 200_000
 MAX_STEPS = 16
 
 
-@dataclass
+@dataclass(eq=False)
 class _Target:
     expr: Column
     kind: str  # "double" or "bigint"
@@ -53,9 +53,13 @@ class _Target:
     less: dict[int, int] = field(default_factory=dict)
     freq: dict[int, int] = field(default_factory=dict)
 
+    @property
+    def open_ranks(self) -> list[int]:
+        return [r for r in self.ranks if r not in self.values]
+
     @property
     def done(self) -> bool:
-        return all(r in self.values for r in self.ranks)
+        return not self.open_ranks
 
 
 def _in_bracket(t: _Target, lo=None, hi=None) -> Column:
@@ -70,8 +74,8 @@ def _in_bracket(t: _Target, lo=None, hi=None) -> Column:
 
 
 def _fractions(t: _Target) -> tuple[float, float]:
-    f_lo = (min(t.ranks) - t.below) / max(t.m, 1)
-    f_hi = (max(t.ranks) + 1 - t.below) / max(t.m, 1)
+    f_lo = (min(t.open_ranks) - t.below) / max(t.m, 1)
+    f_hi = (max(t.open_ranks) + 1 - t.below) / max(t.m, 1)
     return max(0.0, f_lo - t.delta), min(1.0, f_hi + t.delta)
 
 
@@ -87,8 +91,21 @@ def _approx_step(df: DataFrame, targets: list[_Target], accuracy: int) -> None:
         t.cand = None if p is None or p[0] is None else (p[0], p[1])
 
 
+def _next_up(t: _Target, v):
+    return math.nextafter(float(v), math.inf) if t.kind == "double" else int(v) + 1
+
+
+def _next_down(t: _Target, v):
+    return math.nextafter(float(v), -math.inf) if t.kind == "double" else int(v) - 1
+
+
 def _verify_step(df: DataFrame, targets: list[_Target]) -> None:
-    """Count exactly around each proposed bracket and keep it if it holds the ranks."""
+    """Count exactly around each proposed bracket and keep it if it holds the ranks.
+
+    Ranks that fall on a run of copies of either end value are resolved at
+    once; the bracket then excludes both ends, so a value held by many rows
+    cannot stall the narrowing.
+    """
     aggs = []
     live = [t for t in targets if t.cand is not None]
     for i, t in enumerate(live):
@@ -97,19 +114,32 @@ def _verify_step(df: DataFrame, targets: list[_Target]) -> None:
         aggs += [
             F.count_if(t.expr.isNotNull() & (t.expr < F.lit(a))).alias(f"lt{i}"),
             F.count_if(inside).alias(f"in{i}"),
+            F.count_if(t.expr == F.lit(a)).alias(f"ea{i}"),
+            F.count_if(t.expr == F.lit(b)).alias(f"eb{i}"),
             F.approx_count_distinct(F.when(inside, t.expr)).alias(f"d{i}"),
         ]
     if not aggs:
         return
     row = df.agg(*aggs).collect()[0]
     for i, t in enumerate(live):
+        a, b = t.cand
+        t.cand = None
         below, m = int(row[f"lt{i}"]), int(row[f"in{i}"])
-        if below <= min(t.ranks) and max(t.ranks) < below + m:
-            t.lo, t.hi = t.cand
-            t.below, t.m, t.distinct = below, m, int(row[f"d{i}"])
-        else:
+        ranks = t.open_ranks
+        if not (below <= min(ranks) and max(ranks) < below + m):
             t.delta = min(1.0, max(t.delta * 4, 1e-12))
-        t.cand = None
+            continue
+        eq_a, eq_b = int(row[f"ea{i}"]), int(row[f"eb{i}"])
+        for r in ranks:
+            if r < below + eq_a:
+                t.values[r], t.less[r], t.freq[r] = a, below, eq_a
+            elif a != b and r >= below + m - eq_b:
+                t.values[r], t.less[r], t.freq[r] = b, below + m - eq_b, eq_b
+        if a == b:
+            continue
+        t.lo, t.hi = _next_up(t, a), _next_down(t, b)
+        t.below, t.m = below + eq_a, m - eq_a - eq_b
+        t.distinct = max(int(row[f"d{i}"]) - 2, 0)
 
 
 def _collect_step(df: DataFrame, targets: list[_Target], max_candidates: int) -> list[_Target]:
@@ -143,7 +173,7 @@ def _collect_step(df: DataFrame, targets: list[_Target], max_candidates: int) ->
                 failed.append(t)
                 continue
             cum = t.below
-            wanted = sorted(t.ranks)
+            wanted = sorted(t.open_ranks)
             j = 0
             for v, c in pairs_i:
                 before = cum
@@ -170,7 +200,7 @@ def _resolve(df: DataFrame, targets: list[_Target], accuracy: int, max_candidate
         ready = [
             t
             for t in pending
-            if t.m <= max_candidates or (t.distinct is not None and t.distinct <= max_candidates // 2)
+            if t.m <= max_candidates or (t.distinct is not None and t.distinct <= 0.9 * max_candidates)
         ]
         failed = _collect_step(df, ready, max_candidates) if ready else []
         for t in failed:
@@ -224,13 +254,22 @@ def select_ranks(
     must lie below it. Returns, per expression, a map from rank to a tuple
     (value, number of values less than it, number of values equal to it).
     """
-    targets = []
+    groups: list[list[_Target]] = []
     for e, rs, n in zip(exprs, ranks, counts):
         if any(r < 0 or r >= n for r in rs):
             raise ValueError(f"rank out of range 0..{n - 1}: {list(rs)}")
-        targets.append(_Target(expr=e, kind=_kind(df, e), ranks=sorted(set(rs)), n=n, m=n))
-    _resolve(df, targets, accuracy, max_candidates)
-    return [{r: (t.values[r], t.less[r], t.freq[r]) for r in t.ranks} for t in targets]
+        kind = _kind(df, e)
+        # One target per run of consecutive ranks: a bracket narrows around
+        # nearby ranks, not around ranks spread over the whole range.
+        runs: list[list[int]] = []
+        for r in sorted(set(rs)):
+            if runs and r == runs[-1][-1] + 1:
+                runs[-1].append(r)
+            else:
+                runs.append([r])
+        groups.append([_Target(expr=e, kind=kind, ranks=run, n=n, m=n) for run in runs])
+    _resolve(df, [t for g in groups for t in g], accuracy, max_candidates)
+    return [{r: (t.values[r], t.less[r], t.freq[r]) for t in g for r in t.ranks} for g in groups]
 
 
 def exact_quantiles(
