@@ -48,7 +48,7 @@ class Workspace:
 
     @cached_property
     def export_lines(self) -> DataFrame:
-        return read_raw(self.spark, self.path("export_lines"))
+        return read_raw(self.spark, self.path("export_lines"), balance=True)
 
     # Cleaning and split ----------------------------------------------------
     @cached_property

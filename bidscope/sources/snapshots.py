@@ -65,17 +65,32 @@ def conform(df: DataFrame, schema: T.StructType = SNAPSHOT_SCHEMA) -> DataFrame:
     return df.select(*declared, *extras)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Rebalance a scan that yields fewer partitions than the session has cores.
+
+    A table stored as one large row group is read by one task; spreading its
+    rows once lets every later narrow step and partial aggregate use all
+    cores. Scans that already have enough splits (any large table) are left
+    untouched, so no shuffle is added where it is not needed.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def read_snapshots(spark: SparkSession, path: str, schema: T.StructType = SNAPSHOT_SCHEMA) -> DataFrame:
     """Read a Parquet snapshot table and conform it to the declared schema.
 
     A missing path is an error (Spark raises when the path does not exist).
     """
-    return conform(spark.read.parquet(path), schema)
+    return conform(spread(spark.read.parquet(path)), schema)
 
 
-def read_raw(spark: SparkSession, path: str) -> DataFrame:
-    """Read a Parquet table exactly as stored."""
-    return spark.read.parquet(path)
+def read_raw(spark: SparkSession, path: str, balance: bool = False) -> DataFrame:
+    """Read a Parquet table exactly as stored (rebalanced across cores if `balance`)."""
+    df = spark.read.parquet(path)
+    return spread(df) if balance else df
 
 
 def read_csv(
