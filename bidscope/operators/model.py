@@ -152,12 +152,10 @@ def importances_frame(spark: SparkSession, fitted: FittedModel) -> DataFrame:
 
 
 def save_model(spark: SparkSession, fitted: FittedModel, path: str) -> None:
-    """Store the fitted pipeline and, beside it, its roles and metrics as JSON."""
-    fitted.model.write().overwrite().save(os.path.join(path, "pipeline"))
+    """Store the fitted pipeline and, beside it, its roles and metrics as JSON, in a new folder."""
+    fitted.model.write().save(os.path.join(path, "pipeline"))
     meta = {"categorical": fitted.categorical, "numeric": fitted.numeric, "metrics": fitted.metrics}
-    spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode("overwrite").text(
-        os.path.join(path, "meta")
-    )
+    spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.text(os.path.join(path, "meta"))
 
 
 def load_model(spark: SparkSession, path: str) -> FittedModel:

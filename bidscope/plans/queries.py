@@ -415,4 +415,4 @@ def run_all_stages(spark: SparkSession, folder: str) -> DataFrame:
     name = "run-all-" + hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:12]
     out = os.path.join(checkpoint_root(spark), "bidscope", name)
     paths = stages.run_stages(spark, ws.path("ad_performance"), ws.path("scenarios"), out)
-    return spark.read.parquet(os.path.join(paths["reports"], "kpi_summary"))
+    return spark.read.parquet(os.path.join(paths["compare"], "kpi_summary"))

@@ -10,10 +10,12 @@
    comparison and its side reports.
 
 Every stage reads the previous stage's written output, so each stage boundary
-cuts lineage, and each writes a completion marker last. A rerun reads the
-completed stages back and recomputes from the first incomplete one onwards,
-overwriting its earlier partial output, so a run stopped at any point
-completes with the same outputs as an uninterrupted run.
+cuts lineage, and each writes a completion marker last, naming its output.
+A rerun reads the completed stages back and recomputes from the first
+incomplete one onwards, so a run stopped at any point completes with the same
+outputs as an uninterrupted run. Each write goes to a fresh attempt folder and
+the marker points at it: a stage's new output replaces its earlier one for
+every reader, and nothing an earlier run wrote is deleted.
 """
 
 from __future__ import annotations
@@ -27,29 +29,23 @@ from pyspark.sql import functions as F
 
 from bidscope.config import DEFAULT_SCENARIO
 from bidscope.operators import bidding, cleaning, model, projection, reports, splitting
+from bidscope.sources.attempts import latest_attempt, new_attempt
 from bidscope.sources.snapshots import read_snapshots, require_columns, write_table
 
 STAGES = ("clean", "split", "train", "compare")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def _mark(spark: SparkSession, out: str, stage: str, info: Mapping) -> None:
-    spark.createDataFrame([(json.dumps(dict(info)),)], "info string").coalesce(1).write.mode("overwrite").text(
-        os.path.join(out, "_stages", stage)
-    )
+    path = new_attempt(os.path.join(out, "_stages", stage))
+    spark.createDataFrame([(json.dumps(dict(info)),)], "info string").coalesce(1).write.text(path)
 
 
-def _done(spark: SparkSession, out: str, stage: str) -> bool:
-    return _exists(spark, os.path.join(out, "_stages", stage, "_SUCCESS"))
+def _marker(spark: SparkSession, out: str, stage: str) -> str | None:
+    return latest_attempt(spark, os.path.join(out, "_stages", stage))
 
 
 def _info(spark: SparkSession, out: str, stage: str) -> dict:
-    return json.loads(spark.read.text(os.path.join(out, "_stages", stage)).collect()[0][0])
+    return json.loads(spark.read.text(_marker(spark, out, stage)).collect()[0][0])
 
 
 def _plan_from(info: Mapping) -> splitting.SplitPlan:
@@ -65,7 +61,7 @@ def run_stages(
     scenario: str = DEFAULT_SCENARIO,
     model_params: Mapping | None = None,
 ) -> dict[str, str]:
-    """Run (or resume) all four stages; returns the paths of their outputs."""
+    """Run (or resume) all four stages; returns each stage's current output folder."""
     paths = {
         "cleaned": os.path.join(out, "cleaned"),
         "splits": os.path.join(out, "splits"),
@@ -73,46 +69,48 @@ def run_stages(
         "recommendations": os.path.join(out, "recommendations"),
         "reports": os.path.join(out, "reports"),
     }
-    first_missing = next((i for i, s in enumerate(STAGES) if not _done(spark, out, s)), len(STAGES))
+    first_missing = next((i for i, s in enumerate(STAGES) if _marker(spark, out, s) is None), len(STAGES))
 
     if first_missing <= 0:
         raw = read_snapshots(spark, raw_path)
         cleaned, bounds = cleaning.clean_and_engineer(raw)
-        write_table(cleaned, paths["cleaned"])
+        target = new_attempt(paths["cleaned"])
+        write_table(cleaned, target)
         counts = cleaning.quality_counts(raw).collect()[0].asDict()
-        _mark(spark, out, "clean", {"bounds": bounds.bounds, "quality": counts})
-    cleaned = spark.read.parquet(paths["cleaned"])
+        _mark(spark, out, "clean", {"path": target, "bounds": bounds.bounds, "quality": counts})
+    cleaned = spark.read.parquet(_info(spark, out, "clean")["path"])
 
     if first_missing <= 1:
         require_columns(cleaned, splitting.REQUIRED_FOR_SPLIT)
         prepared, plan = splitting.prepare_splits(cleaned)
-        write_table(prepared, paths["splits"], partition_by=("split",))
-        _mark(
-            spark,
-            out,
-            "split",
-            {"n": plan.n, "cuts": [c.__dict__ for c in plan.cuts], "sizes": plan.sizes},
-        )
-    plan = _plan_from(_info(spark, out, "split"))
-    splits = spark.read.parquet(paths["splits"])
+        target = new_attempt(paths["splits"])
+        write_table(prepared, target, partition_by=("split",))
+        cuts = [c.__dict__ for c in plan.cuts]
+        _mark(spark, out, "split", {"path": target, "n": plan.n, "cuts": cuts, "sizes": plan.sizes})
+    split_info = _info(spark, out, "split")
+    plan = _plan_from(split_info)
+    splits = spark.read.parquet(split_info["path"])
 
     if first_missing <= 2:
         fitted = model.fit_vpc_model(splits, model_params)
-        model.save_model(spark, fitted, paths["model"])
+        model_path = new_attempt(paths["model"])
+        model.save_model(spark, fitted, model_path)
         test = cleaned.withColumn("split", plan.split_column()).where(F.col("split") == "test")
         recs = bidding.recommendations(fitted.predict(test))
         ordered = recs.orderBy(F.col("change_pct").desc_nulls_last(), F.col("row_id").asc())
-        write_table(ordered, paths["recommendations"])
-        _mark(spark, out, "train", {"metrics": fitted.metrics})
-    recs = spark.read.parquet(paths["recommendations"])
+        target = new_attempt(paths["recommendations"])
+        write_table(ordered, target)
+        _mark(spark, out, "train", {"path": target, "model": model_path, "metrics": fitted.metrics})
+    recs = spark.read.parquet(_info(spark, out, "train")["path"])
 
     if first_missing <= 3:
         scen = projection.get_scenario(spark.read.parquet(scenarios_path), scenario)
         with_split = cleaned.withColumn("split", plan.split_column())
+        target = new_attempt(paths["reports"])
         for name, df in compare_reports(with_split, recs, scen).items():
-            write_table(df, os.path.join(paths["reports"], name))
-        _mark(spark, out, "compare", {"scenario": scenario})
-    return paths
+            write_table(df, os.path.join(target, name))
+        _mark(spark, out, "compare", {"path": target, "scenario": scenario})
+    return {s: _info(spark, out, s)["path"] for s in STAGES}
 
 
 def compare_reports(cleaned_split: DataFrame, recs: DataFrame, scenario: projection.Scenario) -> dict[str, DataFrame]:

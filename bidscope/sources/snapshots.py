@@ -125,14 +125,16 @@ def read_csv(
     return raw.select(*typed, *extras)
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write headered CSV, replacing earlier output at `path`."""
-    df.write.mode("overwrite").option("header", True).option("emptyValue", "").csv(path)
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write headered CSV to a new folder `path` (pass `mode="overwrite"` to replace it)."""
+    df.write.mode(mode).option("header", True).option("emptyValue", "").csv(path)
 
 
-def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), fmt: str = "parquet") -> None:
-    """Write `df` to `path` (Parquet by default), replacing earlier output."""
-    writer = df.write.mode("overwrite").format(fmt)
+def write_table(
+    df: DataFrame, path: str, partition_by: Sequence[str] = (), fmt: str = "parquet", mode: str = "errorifexists"
+) -> None:
+    """Write `df` to a new folder `path` (Parquet by default); an existing folder is an error."""
+    writer = df.write.mode(mode).format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if fmt == "csv":

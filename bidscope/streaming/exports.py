@@ -10,10 +10,11 @@ in any order. Each micro-batch (through `foreachBatch`, keyed by its batch id):
    `quarantine/batch_id=<id>`, and the lines whose header has not arrived yet
    to `pending/batch_id=<id>`.
 
-Every write replaces exactly the folder of its own batch id, so a batch that is
-replayed after a failure rewrites the same output: nothing is lost or written
-twice. Only lines waiting for their header are carried forward; a header,
-once stored, is one small row per file.
+Every write goes to a fresh attempt folder inside the folder of its batch id,
+and readers take one complete attempt per batch id, so a batch that is
+replayed after a failure yields the same output once: nothing is lost,
+written twice or deleted. Only lines waiting for their header are carried
+forward; a header, once stored, is one small row per file.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from bidscope.sources import exports
+from bidscope.sources.attempts import latest_attempt, new_attempt, subfolders
+from bidscope.sources.snapshots import SNAPSHOT_FIELDS
 
 LINE_SCHEMA = T.StructType(
     [
@@ -36,19 +39,29 @@ LINE_SCHEMA = T.StructType(
 )
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+def _batches(spark: SparkSession, root: str, before: int | None = None) -> list[str]:
+    """One complete attempt per batch folder under `root` (batch ids below `before`)."""
+    paths = []
+    for name in subfolders(spark, root):
+        if not name.startswith("batch_id="):
+            continue
+        if before is not None and int(name.split("=", 1)[1]) >= before:
+            continue
+        path = latest_attempt(spark, os.path.join(root, name))
+        if path is not None:
+            paths.append(path)
+    return paths
 
 
-def _read_batches(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
-    if not _exists(spark, path):
-        return None
-    df = spark.read.parquet(path)
-    if before is not None:
-        df = df.where(F.col("batch_id") < before)
-    return df.drop("batch_id")
+def _read(spark: SparkSession, paths: list[str], schema: str) -> DataFrame:
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
+def _write(df: DataFrame, root: str, batch_id: int) -> None:
+    df.write.parquet(new_attempt(os.path.join(root, f"batch_id={batch_id}")))
+
+
+_LINES = "file_name string, line_no bigint, line string"
 
 
 def _process(out: str):
@@ -56,24 +69,24 @@ def _process(out: str):
         spark = batch.sparkSession
         lines = batch.select("file_name", "line_no", "line")
         hdr_root = os.path.join(out, "headers")
-        lines.where(F.col("line_no") == 1).write.mode("overwrite").parquet(os.path.join(hdr_root, f"batch_id={batch_id}"))
-        known = _read_batches(spark, hdr_root, before=batch_id + 1)
+        _write(lines.where(F.col("line_no") == 1), hdr_root, batch_id)
+        known = _read(spark, _batches(spark, hdr_root, before=batch_id + 1), _LINES)
 
         waiting = lines.where(F.col("line_no") > 1)
-        prev = os.path.join(out, "pending", f"batch_id={batch_id - 1}")
-        if batch_id > 0 and _exists(spark, prev):
-            waiting = waiting.unionByName(spark.read.parquet(prev))
+        prev_root = os.path.join(out, "pending", f"batch_id={batch_id - 1}")
+        last = latest_attempt(spark, prev_root) if batch_id > 0 else None
+        prev = [last] if last else []
+        if prev:
+            waiting = waiting.unionByName(_read(spark, prev, _LINES))
         waiting = waiting.persist()
 
         positions = exports.header_positions(known)
         joined = exports._with_header(waiting, positions, how="left")
         resolved = joined.where(F.col("expected").isNotNull())
-        exports.typed_rows(resolved).write.mode("overwrite").parquet(os.path.join(out, "rows", f"batch_id={batch_id}"))
-        exports.rejected_rows(resolved).write.mode("overwrite").parquet(
-            os.path.join(out, "quarantine", f"batch_id={batch_id}")
-        )
+        _write(exports.typed_rows(resolved), os.path.join(out, "rows"), batch_id)
+        _write(exports.rejected_rows(resolved), os.path.join(out, "quarantine"), batch_id)
         still = waiting.join(positions.select("file_name"), "file_name", "left_anti")
-        still.write.mode("overwrite").parquet(os.path.join(out, "pending", f"batch_id={batch_id}"))
+        _write(still, os.path.join(out, "pending"), batch_id)
         waiting.unpersist()
 
     return handle
@@ -96,10 +109,14 @@ def export_ingest(
 
 
 def ingested_rows(spark: SparkSession, out: str) -> DataFrame:
-    """Typed rows written so far."""
-    return spark.read.parquet(os.path.join(out, "rows")).drop("batch_id")
+    """Typed rows written so far, one complete attempt per batch."""
+    schema = ", ".join(
+        ["file_name string", "line_no bigint"] + [f"{n} {t.simpleString()}" for n, t in SNAPSHOT_FIELDS]
+    )
+    return _read(spark, _batches(spark, os.path.join(out, "rows")), schema)
 
 
 def quarantined(spark: SparkSession, out: str) -> DataFrame:
-    """Malformed lines written so far."""
-    return spark.read.parquet(os.path.join(out, "quarantine")).drop("batch_id")
+    """Malformed lines written so far, one complete attempt per batch."""
+    schema = "file_name string, line_no bigint, line string, fields int, expected int"
+    return _read(spark, _batches(spark, os.path.join(out, "quarantine")), schema)

@@ -35,12 +35,12 @@ def test_daily_totals_and_quality_counts(spark, small_folder, scratch):
     raw.repartitionByRange(4, "row_id").write.parquet(landing)
     out, ck = stream.folders(scratch, "daily")
     stream.run_to_end(stream.daily_totals(spark, landing, out, ck, files_per_batch=1))
-    got = {r.date: (r.rows, r.clicks) for r in spark.read.parquet(out).collect()}
+    got = {r.date: (r.rows, r.clicks) for r in stream.read_latest(spark, out).collect()}
     want = cleaning.enrich(raw).where("date IS NOT NULL").groupBy("date").agg(F.count("*").alias("rows"), F.sum("clicks").alias("clicks"))
     assert got == {r.date: (r.rows, r.clicks) for r in want.collect()}
     qout, qck = stream.folders(scratch, "quality")
     stream.run_to_end(stream.quality_counts(spark, landing, qout, qck, files_per_batch=1))
-    assert spark.read.parquet(qout).collect() == cleaning.quality_counts(raw).collect()
+    assert stream.read_latest(spark, qout).collect() == cleaning.quality_counts(raw).collect()
 
 
 def test_export_lines_before_their_header(spark, small_folder, scratch):
