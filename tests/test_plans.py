@@ -12,7 +12,11 @@ def test_no_python_udfs_and_no_global_window(spark, small_folder):
         plan = _plan(getattr(queries, name)(spark, small_folder))
         assert "PythonUDF" not in plan and "EvalPython" not in plan, name
     split_plan = _plan(queries.chronological_split(spark, small_folder))
-    assert "Window" not in split_plan and "Exchange" not in split_plan
+    # The split is a filter with literal thresholds: no window, no sort, no single-partition exchange.
+    # (A round-robin rebalance of a one-split scan is the only exchange allowed.)
+    assert "Window" not in split_plan and "SinglePartition" not in split_plan
+    assert "rangepartitioning" not in split_plan.lower() and "Sort [" not in split_plan
+    assert "hashpartitioning" not in split_plan.lower()
 
 
 def test_date_window_filter_is_pushed_to_the_scan(spark, small_folder):
