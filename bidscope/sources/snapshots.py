@@ -167,9 +167,9 @@ def audit(df: DataFrame) -> DataFrame:
     """One row per column: type, missing and present counts, and for numbers
     min, max, mean and sample standard deviation of the non-NULL values.
 
-    All statistics come from one aggregation over the table; the result is
-    reshaped with `stack`, so nothing but one row of aggregates reaches the
-    driver's plan.
+    All statistics come from one aggregation over the table (partial
+    aggregates per task, one row in the end), reshaped to a row per column
+    with `inline`.
     """
     aggs = [F.count(F.lit(1)).alias("__rows")]
     numeric = {}
