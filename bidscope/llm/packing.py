@@ -2,9 +2,10 @@
 
 Documents are dealt into parts, and each part is packed by best-fit decreasing.
 Dual feasible functions give a lower bound on the sequences that a part needs.
-A part that meets its bound is finished. From the others, documents in
-sequences with room left are dealt anew together and packed again, as long as
-that saves sequences.
+A part that meets its bound is finished, but for its emptiest sequence. From
+the others, all sequences with room left are opened. The documents of opened
+sequences are dealt anew together and packed again, as long as that saves
+sequences.
 """
 
 from __future__ import annotations
@@ -160,8 +161,9 @@ def _packer(size: int):
         lengths = part["length"].to_numpy()
         bins, places, left = best_fit(lengths, size)
         met = len(left) == fewest_bins(lengths, size)
+        last = int(left.argmax())
         part = part.append_column("bin", pa.array(bins)).append_column("offset", pa.array(places))
-        return part.append_column("final", pa.array((left[bins] == 0) | met))
+        return part.append_column("final", pa.array((left[bins] == 0) | (met & (bins != last))))
 
     return pack
 

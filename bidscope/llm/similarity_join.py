@@ -185,6 +185,8 @@ def similar_documents(
     dealt = dealt.select(
         "root", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "set_id", "copies", "text"
     )
+    # The join has dealt the rows by group; this deals the pairs of blocks of one group apart.
+    dealt = dealt.repartition("root", "low", "high")
     verified = dealt.groupBy("root", "low", "high").applyInArrow(
         _verifier(words, threshold), "set_id long, links long, joined long"
     )
