@@ -62,7 +62,7 @@ def _tokenizer(vocabulary: dict[bytes, int], end: int, size: int):
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=vocabulary, special_tokens={})
-        for batch in text_slices(batches, "text", 16 << 20):
+        for batch in text_slices(batches, "text", 6 << 20):
             data, offsets = text_bytes(batch.column("text"))
             starts = chunk_starts(data, offsets)
             bounds = pa.py_buffer(np.append(starts, len(data)).astype(np.int64))
