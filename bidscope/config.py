@@ -86,13 +86,8 @@ REQUIRED_FOR_SPLIT = (
 RATIO_LO = 0.8
 RATIO_HI = 1.2
 
-# What-if scenarios: elasticity of clicks to the bid ratio, multipliers on
-# predicted value per click and on conversion rate.
+# What-if scenario used unless another is named.
 DEFAULT_SCENARIO = "optimistic"
-BUILTIN_SCENARIOS = {
-    "conservative": (0.5, 1.00, 1.00),
-    "optimistic": (0.9, 1.15, 1.10),
-}
 
 # Bid-increase buckets: right-closed bins on these edges, with their labels.
 BUCKET_EDGES = (-0.01, 0.05, 0.10, 0.20, 0.35, 0.50, 1.00)
@@ -105,7 +100,7 @@ ROLL_ROWS = 7
 BUBBLE_MIN = 30
 BUBBLE_MAX = 400
 
-# Boosted-tree model of value per click.
+# Boosted-tree model of value per click; maxIter is the number of trees.
 MODEL_PARAMS = {
     "maxDepth": 6,
     "stepSize": 0.08,

@@ -95,8 +95,3 @@ def bucketize(
         label = F.when(cond, F.lit(name)) if label is None else label.when(cond, F.lit(name))
         order = F.when(cond, F.lit(i + 1)) if order is None else order.when(cond, F.lit(i + 1))
     return label, order.cast("int")
-
-
-def scaled_int_sum(x: Column | str, digits: int) -> Column:
-    """Sum of `x` rounded to `digits` places, as an exact integer of scaled units."""
-    return F.sum(F.rint(_col(x) * float(10**digits)).cast("bigint"))

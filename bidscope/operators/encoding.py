@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bidscope.config import BASE_CATEGORICAL, LABELS
-from bidscope.operators.joins import broadcast_if_small
 
 EXCLUDED = ("row_id", "split", "date") + LABELS
 
@@ -52,8 +51,7 @@ def one_hot_pairs(features: DataFrame, cats: Sequence[str], key: str = "row_id")
 
     Categories are the distinct values of each feature among train rows,
     compared exactly; NULL is a category if a train row has it. A value not
-    seen in train gives no pair (all zeros). The train categories are a
-    deduplicated aggregate, joined by broadcast when measured to be small.
+    seen in train gives no pair (all zeros).
     """
     if not cats:
         return features.sparkSession.createDataFrame([], f"{key} bigint, split string, feature string, category string")
@@ -61,6 +59,5 @@ def one_hot_pairs(features: DataFrame, cats: Sequence[str], key: str = "row_id")
         {"__isnull": F.col("category").isNull(), "__value": F.coalesce("category", F.lit(""))}
     )
     seen = long.where(F.col("split") == "train").select("feature", "__isnull", "__value").distinct()
-    seen = broadcast_if_small(seen)
     matched = long.join(seen, ["feature", "__isnull", "__value"], "left_semi")
     return matched.select(key, "split", "feature", "category")

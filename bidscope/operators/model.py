@@ -7,9 +7,9 @@ training categories (an unseen value gives all zeros), and numerics pass
 through unscaled. Trees are fitted by MLlib, which bins features and
 aggregates split statistics across executors.
 
-Early stopping mirrors the original method on large inputs: a fixed tenth of
-the training rows (by a hash of the key) is held out to stop adding trees
-once they no longer help, up to the configured maximum.
+Every labelled train row is fitted, and the number of trees is the parameter
+`maxIter`. Categories are kept whole: the driver holds one string per distinct
+training value of each categorical column.
 """
 
 from __future__ import annotations
@@ -33,7 +33,6 @@ from bidscope.session import checkpoint_root
 LABEL = "value_per_click"
 PREDICTION = "value_per_click_pred"
 NULL_CATEGORY = "\u0000null"
-_HOLDOUT = "__holdout"
 
 
 @dataclass
@@ -95,8 +94,6 @@ def build_pipeline(categorical: Sequence[str], numeric: Sequence[str], params: M
         minInstancesPerNode=params["minInstancesPerNode"],
         seed=params["seed"],
         lossType="squared",
-        validationIndicatorCol=_HOLDOUT if params.get("early_stopping", True) else None,
-        validationTol=params.get("validationTol", 1e-3),
         cacheNodeIds=True,
         checkpointInterval=10,
     )
@@ -104,7 +101,7 @@ def build_pipeline(categorical: Sequence[str], numeric: Sequence[str], params: M
     return Pipeline(stages=stages)
 
 
-def fit_vpc_model(features: DataFrame, params: Mapping | None = None, key: str = "row_id") -> FittedModel:
+def fit_vpc_model(features: DataFrame, params: Mapping | None = None) -> FittedModel:
     """Fit on train rows with a label; report MAE and R² on valid rows and a mean baseline.
 
     `features` is the prepared split table (key, split, features, labels).
@@ -112,27 +109,22 @@ def fit_vpc_model(features: DataFrame, params: Mapping | None = None, key: str =
     params = {**MODEL_PARAMS, **(params or {})}
     checkpoint_root(features.sparkSession)
     categorical, numeric = feature_roles(features)
-    early = params.get("early_stopping", True)
-    train = features.where((F.col("split") == "train") & F.col(LABEL).isNotNull())
-    if early:
-        train = train.withColumn(_HOLDOUT, (F.abs(F.xxhash64(F.col(key))) % 10) == 0)
-    train = train.persist()
+    labelled = features.where(F.col(LABEL).isNotNull())
+    train = labelled.where(F.col("split") == "train").persist()
     model = build_pipeline(categorical, numeric, params).fit(train)
-    valid = features.where((F.col("split") == "valid") & F.col(LABEL).isNotNull())
     fitted = FittedModel(model, categorical, numeric, {})
-    stats = train.agg(F.count(F.lit(1)).alias("n"), F.avg(LABEL).alias("mean")).collect()[0]
-    scored = fitted.predict(valid).withColumn("__base", F.lit(stats["mean"]).cast("double"))
-    m = regression_metrics(scored).collect()[0]
-    base = scored.agg(F.avg(F.abs(F.col(LABEL) - F.col("__base"))).alias("b")).collect()[0]["b"]
+    stats = train.agg(F.count(F.lit(1)).alias("n"), F.avg(LABEL).alias("mean")).first()
+    train.unpersist()
+    scored = fitted.predict(labelled.where(F.col("split") == "valid"))
+    m = regression_metrics(scored, mean=stats["mean"]).first()
     fitted.metrics = {
         "train_rows": int(stats["n"]),
         "valid_rows": int(m["rows"]),
         "mae": m["mae"],
         "r2": m["r2"],
-        "baseline_mae": base,
+        "baseline_mae": m["baseline_mae"],
         "trees": len(model.stages[-1].trees),
     }
-    train.unpersist()
     return fitted
 
 
@@ -160,6 +152,6 @@ def save_model(spark: SparkSession, fitted: FittedModel, path: str) -> None:
 
 def load_model(spark: SparkSession, path: str) -> FittedModel:
     """Load what `save_model` stored."""
-    model = PipelineModel.load(os.path.join(path, "pipeline"))
+    model = PipelineModel.read().session(spark).load(os.path.join(path, "pipeline"))
     meta = json.loads(spark.read.text(os.path.join(path, "meta")).collect()[0][0])
     return FittedModel(model, meta["categorical"], meta["numeric"], meta["metrics"])

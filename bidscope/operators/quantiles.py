@@ -15,9 +15,9 @@ task. Instead, the k-th smallest value of a column is found by narrowing:
 Every step is a distributed aggregation with partial (map-side) combine; the
 driver only ever sees a bounded number of candidate values. Many targets (for
 example two quantiles of four columns) are resolved together, one scan per
-step. Small inputs are collected after one counting scan; large ones take a sketch
-scan, a verifying scan and a collecting scan, and each further narrowing step
-divides the bracket by roughly the sketch accuracy.
+step. Quantiles take a scan that counts and sketches, a verifying scan and a
+collecting scan; each further narrowing step divides the bracket by roughly
+the sketch accuracy. Ranks among few values are read off at once.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from bidscope.functions.expressions import nan_to_null
 
 DEFAULT_ACCURACY = 10_000
-DEFAULT_MAX_CANDIDATES = 200_000
+DEFAULT_MAX_CANDIDATES = 20_000
 MAX_STEPS = 16
 
 
@@ -281,12 +281,20 @@ def exact_quantiles(
 ) -> dict[str, list[float | None]]:
     """Linearly interpolated quantiles (position `q * (n - 1)`) of each column's non-NULL values."""
     exprs = {name: nan_to_null(c.cast("double")) for name, c in columns.items()}
-    row = df.agg(*[F.count(e).alias(name) for name, e in exprs.items()]).collect()[0]
+    # One scan counts the values and proposes the first brackets.
+    slack = 3.0 / accuracy
+    near = [max(0.0, q - slack) for q in probs] + [min(1.0, q + slack) for q in probs]
+    counts = [F.count(e).alias(f"n{i}") for i, e in enumerate(exprs.values())]
+    sketches = [F.percentile_approx(e, near, accuracy).alias(f"p{i}") for i, e in enumerate(exprs.values())]
+    row = df.agg(*counts, *sketches).collect()[0]
     targets = {}
-    for name, e in exprs.items():
-        n = int(row[name])
-        for q in probs:
-            targets[(name, q)] = _Target(expr=e, kind="double", ranks=_quantile_ranks(q, n), n=n, m=n)
+    for i, (name, e) in enumerate(exprs.items()):
+        n, p = int(row[f"n{i}"]), row[f"p{i}"]
+        for k, q in enumerate(probs):
+            t = _Target(expr=e, kind="double", ranks=_quantile_ranks(q, n), n=n, m=n, delta=slack)
+            t.cand = (p[k], p[k + len(probs)]) if n else None
+            targets[(name, q)] = t
+    _verify_step(df, [t for t in targets.values() if not t.done])
     _resolve(df, list(targets.values()), accuracy, max_candidates)
     return {
         name: [_interpolate(q, targets[(name, q)].n, targets[(name, q)].values) for q in probs]

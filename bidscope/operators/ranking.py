@@ -36,19 +36,10 @@ def global_positions(df: DataFrame, order: Sequence[Column], name: str = "positi
         {_PID: F.spark_partition_id(), _IDX: F.monotonically_increasing_id()}
     ).checkpoint(eager=True)
     sizes = tagged.groupBy(_PID).agg(F.count(F.lit(1)).alias("n"), F.min(_IDX).alias("first")).collect()
-    offsets, starts = {}, {}
-    running = 0
+    shifts, running = [], 0
     for r in sorted(sizes, key=lambda r: r[_PID]):
-        offsets[r[_PID]] = running
-        starts[r[_PID]] = r["first"]
+        shifts.append((r[_PID], running - r["first"] + 1))
         running += r["n"]
-    if not offsets:
-        return tagged.drop(_PID, _IDX).withColumn(name, F.lit(None).cast("bigint"))
-    pairs_off, pairs_start = [], []
-    for pid in offsets:
-        pairs_off += [F.lit(pid), F.lit(offsets[pid]).cast("bigint")]
-        pairs_start += [F.lit(pid), F.lit(starts[pid]).cast("bigint")]
-    off = F.element_at(F.create_map(*pairs_off), F.col(_PID))
-    start = F.element_at(F.create_map(*pairs_start), F.col(_PID))
-    pos = off + (F.col(_IDX) - start) + F.lit(1)
-    return tagged.withColumn(name, pos.cast("bigint")).drop(_PID, _IDX)
+    # One row per partition, so the side is small whatever the number of rows.
+    table = F.broadcast(spark.createDataFrame(shifts, f"{_PID} int, __shift bigint"))
+    return tagged.join(table, _PID).withColumn(name, F.col(_IDX) + F.col("__shift")).drop(_PID, _IDX, "__shift")

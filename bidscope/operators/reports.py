@@ -39,15 +39,16 @@ def date_window(recs: DataFrame) -> tuple:
     return row["lo"], row["hi"]
 
 
-def align_baseline(cleaned_split: DataFrame, recs: DataFrame, key: str = "row_id") -> DataFrame:
+def align_baseline(cleaned_split: DataFrame, recs: DataFrame, key: str = "row_id", extra: Sequence[str] = ()) -> DataFrame:
     """Cleaned rows of every split dated within the recommendations' window.
 
     The window's two dates become literals, so the filter reaches the scan.
     Rows of the valid split on the first test date are included: the
-    baseline can cover more rows than the projection.
+    baseline can cover more rows than the projection. `extra` names further
+    columns to keep.
     """
     lo, hi = date_window(recs)
-    base = cleaned_split.select(key, "split", "date", "market", "channel", "device", "cost", "revenue", "conversions")
+    base = cleaned_split.select(key, "split", "date", "market", "channel", "device", "cost", "revenue", "conversions", *extra)
     if lo is None:
         base = base.where(F.lit(False))
     else:
@@ -132,11 +133,15 @@ def kpi_summary(daily: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         "conv_base": "conv",
         "conv_rec": "conv_pred",
     }
-    agg = daily.groupBy(*by).agg(*[F.coalesce(F.sum(src), F.lit(0.0)).alias(name) for name, src in sums.items()])
+    return _with_ratios(daily.groupBy(*by).agg(*[F.coalesce(F.sum(src), F.lit(0.0)).alias(name) for name, src in sums.items()]), by)
+
+
+def _with_ratios(agg: DataFrame, by: Sequence[str]) -> DataFrame:
+    """KPI totals with ROAS and lift, in the order of KPI_COLUMNS."""
     lift = F.col("rev_rec") - F.col("rev_base")
     return agg.select(
         *by,
-        *sums,
+        *KPI_COLUMNS[:6],
         floored_div("rev_base", "cost_base").alias("roas_base"),
         floored_div("rev_rec", "cost_rec").alias("roas_rec"),
         lift.alias("rev_lift_abs"),
@@ -144,6 +149,26 @@ def kpi_summary(daily: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def kpi_summary_by_part(aligned: DataFrame, proj: DataFrame, part: str, parts: DataFrame | None = None) -> DataFrame:
+    """The KPI summary of each value of column `part`, on the days that `kpi_summary` compares.
+
+    Rows for the values in `parts`, or else for the non-null ones in the
+    baseline; a side without rows gives 0. Both sides are summed per day first,
+    so that only small tables are joined.
+    """
+    base, pred = daily_baseline(aligned, (part,)), daily_projected(proj, (part,))
+    sides = []
+    for side, other, names in (
+        (base, pred, {"cost": "cost_base", "rev": "rev_base", "conv": "conv_base"}),
+        (pred, base, {"cost_pred": "cost_rec", "rev_pred": "rev_rec", "conv_pred": "conv_rec"}),
+    ):
+        compared = side.join(other.select("date").distinct(), "date", "left_semi")
+        sides.append(compared.groupBy(part).agg(*[F.sum(c).alias(name) for c, name in names.items()]).where(F.col(part).isNotNull()))
+    parts = sides[0].select(part) if parts is None else parts
+    joined = parts.join(sides[0], part, "left").join(sides[1], part, "left").fillna(0.0)
+    return _with_ratios(joined, (part,))
+
+
 def kpi_table(kpi: DataFrame) -> DataFrame:
     """The four headline KPIs as rows: kpi, baseline, recommended."""
     pairs = [("Cost", "cost"), ("Revenue", "rev"), ("Conversions", "conv"), ("ROAS", "roas")]

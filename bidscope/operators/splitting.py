@@ -73,44 +73,35 @@ def cut_positions(n: int, cuts: Sequence[float] = SPLIT_CUTS) -> list[int]:
 
 
 def plan_split(df: DataFrame, cuts: Sequence[float] = SPLIT_CUTS, date_col: str = "date", key: str = "row_id") -> SplitPlan:
-    """Locate the cut rows of `df` with a few bounded aggregations."""
+    """Locate the cut rows of `df`.
+
+    Rows are counted per date, which gives the total and the date of each cut;
+    then only the rows of those dates are read to find the cut's key. The driver
+    sees one count per calendar day.
+    """
     days = F.unix_date(F.col(date_col))
-    rid = F.col(key)
-    row = df.agg(F.count(F.lit(1)).alias("n"), F.count(days).alias("nn")).collect()[0]
-    n, nn = int(row["n"]), int(row["nn"])
+    per_day = {r["d"]: r["n"] for r in df.groupBy(days.alias("d")).agg(F.count(F.lit(1)).alias("n")).collect()}
+    n = sum(per_day.values())
     positions = cut_positions(n, cuts)
-    inner = [p for p in positions if 0 < p < n]
-
-    # Step 1: the date of every cut that falls among dated rows, the number of
-    # rows before that date and the number of rows on it.
-    dated = sorted({p for p in inner if p < nn})
-    date_of: dict[int, tuple[int, int, int]] = {}
-    if dated:
-        picked = select_ranks(df, [days], [dated], [nn])[0]
-        date_of = {p: (int(picked[p][0]), p - int(picked[p][1]), int(picked[p][2])) for p in dated}
-
-    # Step 2: the row_id at the cut's rank within its date (or among NULL dates).
-    exprs, ranks, counts = [], [], []
-    for p in inner:
-        if p < nn:
-            d, k, on_date = date_of[p]
-            exprs.append(F.when(days == F.lit(d), rid))
-            ranks.append([k])
-            counts.append(on_date)
-        else:
-            exprs.append(F.when(days.isNull(), rid))
-            ranks.append([p - nn])
-            counts.append(n - nn)
-    found = select_ranks(df, exprs, ranks, counts) if exprs else []
-    by_pos = {p: int(res[rs[0]][0]) for p, rs, res in zip(inner, ranks, found)}
-
-    out = []
-    for p in positions:
-        if p in by_pos:
-            d = date_of[p][0] if p < nn else None
-            out.append(Cut(p, n, d, by_pos[p]))
-        else:
-            out.append(Cut(p, n))
+    inner = sorted({p for p in positions if 0 < p < n})
+
+    # The day of every cut (None: rows without a date, which sort last) and the cut's rank within it.
+    place: dict[int, tuple[int | None, int]] = {}
+    before = 0
+    for d in sorted(per_day, key=lambda d: (d is None, d or 0)):
+        place |= {p: (d, p - before) for p in inner if before <= p < before + per_day[d]}
+        before += per_day[d]
+
+    found: dict[int, int] = {}
+    if inner:
+        on = lambda d: days.isNull() if d is None else days == F.lit(d)
+        wanted = F.lit(False)
+        for d, _ in place.values():
+            wanted = wanted | on(d)
+        exprs = [F.when(on(d), F.col(key)) for d, _ in place.values()]
+        picked = select_ranks(df.where(wanted).select(date_col, key), exprs, [[k] for _, k in place.values()], [per_day[d] for d, _ in place.values()])
+        found = {p: int(values[k][0]) for (p, (_, k)), values in zip(place.items(), picked)}
+    out = [Cut(p, n, place[p][0], found[p]) if p in found else Cut(p, n) for p in positions]
     return SplitPlan(n, (out[0], out[1]))
 
 
@@ -140,5 +131,10 @@ def prepare_splits(cleaned: DataFrame, key: str = "row_id") -> tuple[DataFrame,
     """Check required columns, assign splits, and lay out key, split, features, labels."""
     require_columns(cleaned, REQUIRED_FOR_SPLIT)
     split_df, plan = chronological_split(cleaned, key=key)
+    return feature_table(split_df, key), plan
+
+
+def feature_table(split_df: DataFrame, key: str = "row_id") -> DataFrame:
+    """Key, split, features and labels of rows that have their split."""
     features = [c for c in split_df.columns if c not in (key, "split", "date", *LABELS)]
-    return split_df.select(key, "split", *features, *LABELS), plan
+    return split_df.select(key, "split", *features, *LABELS)

@@ -21,6 +21,10 @@ from bidscope.plans.workspace import Workspace
 from bidscope.session import checkpoint_root, run_folder
 from bidscope.sources import exports, snapshots
 
+#: Trees of the model in the analyses below, which fit it anew each time. The
+#: staged run takes its number from the caller, and by default all of MODEL_PARAMS.
+ANALYSIS_TREES = 20
+
 
 # Raw table checks --------------------------------------------------------------
 def profile_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,30 +108,33 @@ def clean_and_engineer(spark: SparkSession, folder: str) -> DataFrame:
 # Split and features ----------------------------------------------------------------
 def chronological_split(spark: SparkSession, folder: str) -> DataFrame:
     """Each cleaned row's split by its position in date order."""
-    return Workspace(spark, folder).split.select("row_id", "date", "split")
+    return Workspace(spark, folder).enriched_split.select("row_id", "date", "split")
 
 
 def split_sizes(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned rows per split."""
-    return splitting.split_sizes(Workspace(spark, folder).split)
+    return splitting.split_sizes(Workspace(spark, folder).enriched_split)
 
 
 def prepare_splits(spark: SparkSession, folder: str) -> DataFrame:
     """Key, split, features and labels of every cleaned row."""
-    return splitting.prepare_splits(Workspace(spark, folder).cleaned)[0]
+    return Workspace(spark, folder).features
 
 
 def feature_roles(spark: SparkSession, folder: str) -> DataFrame:
-    """Role of each column of the feature table: categorical, numeric or excluded."""
+    """Role of each column of the feature table: categorical, numeric or excluded.
+
+    Only the table's schema is read, so the bounds and cuts stand in as constants.
+    """
     ws = Workspace(spark, folder)
-    features = splitting.prepare_splits(ws.cleaned)[0]
-    return encoding.feature_roles_frame(spark, features)
+    bounds = cleaning.ClipBounds({c: (None, None) for c in CLIP_COLUMNS})
+    cleaned, _ = cleaning.clean_and_engineer(ws.raw, bounds=bounds)
+    return encoding.feature_roles_frame(spark, splitting.feature_table(cleaned.withColumn("split", F.lit("train"))))
 
 
 def one_hot_categories(spark: SparkSession, folder: str) -> DataFrame:
     """Long-form one-hot indicators against the categories seen in train rows."""
-    ws = Workspace(spark, folder)
-    features = splitting.prepare_splits(ws.cleaned)[0]
+    features = Workspace(spark, folder).features
     cats, _ = encoding.feature_roles(features)
     return encoding.one_hot_pairs(features, cats)
 
@@ -264,9 +271,53 @@ def kpi_summary_like_for_like(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scenario_kpi_comparison(spark: SparkSession, folder: str) -> DataFrame:
-    """KPI summary under every scenario."""
+    """KPI summary under every scenario; totals are 0 where no day can be compared."""
+    ws = Workspace(spark, folder)
+    kpi = reports.kpi_summary(ws.daily_all_scenarios(), by=("scenario",))
+    return ws.scenarios.select("scenario").join(kpi, "scenario", "left").fillna(0.0)
+
+
+def kpi_summary_by_old_bid(spark: SparkSession, folder: str) -> DataFrame:
+    """KPI summary separately for rows with and without a positive old bid.
+
+    A row without an old bid is projected from a tiny one, so a few such rows
+    can hold most of the projected revenue.
+    """
     ws = Workspace(spark, folder)
-    return reports.kpi_summary(ws.daily_all_scenarios(), by=("scenario",))
+    part = F.when(F.col("bid_old") > 0, "positive").otherwise("zero")
+    aligned = reports.align_baseline(ws.split, ws.recs, extra=("bid_old",)).withColumn("old_bid", part)
+    both = spark.createDataFrame([("positive",), ("zero",)], "old_bid string")
+    return reports.kpi_summary_by_part(aligned, ws.projection.withColumn("old_bid", part), "old_bid", both)
+
+
+def kpi_summary_by_experiment_group(spark: SparkSession, folder: str) -> DataFrame:
+    """KPI summary separately for the control and treatment groups."""
+    ws = Workspace(spark, folder)
+    group = "experiment_group"
+    aligned = reports.align_baseline(ws.split, ws.recs, extra=(group,))
+    # The projection lacks the group, which each row has in the raw table.
+    proj = ws.projection.select("row_id", "date", "cost_pred", "rev_pred", "conv_pred").join(ws.raw.select("row_id", group), "row_id")
+    return reports.kpi_summary_by_part(aligned, proj, group)
+
+
+def segment_lift_by_product_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Baseline against projected revenue by product category."""
+    ws = Workspace(spark, folder)
+    aligned = reports.align_baseline(ws.split, ws.recs, extra=("product_category",))
+    return reports.segment_lift(aligned, ws.projection, "product_category")
+
+
+def clip_bounds_train_only(spark: SparkSession, folder: str) -> DataFrame:
+    """The clipping bounds fitted on train rows only, so that later rows don't shape them."""
+    train = Workspace(spark, folder).enriched_split.where(F.col("split") == "train")
+    return cleaning.bounds_frame(spark, cleaning.clip_bounds(train))
+
+
+def remove_redeliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Each delivered snapshot once, under its first row_id, with its number of deliveries."""
+    columns = list(snapshots.SNAPSHOT_COLUMNS)
+    once = Workspace(spark, folder).raw.groupBy(*columns).agg(F.min("row_id").alias("row_id"), F.count(F.lit(1)).alias("deliveries"))
+    return once.select("row_id", *columns, "deliveries")
 
 
 def lift_by_bid_bucket(spark: SparkSession, folder: str) -> DataFrame:
@@ -344,8 +395,7 @@ def clean_exports(spark: SparkSession, folder: str) -> DataFrame:
 
 # Model -----------------------------------------------------------------------------
 def _fit(ws: Workspace) -> tuple[model.FittedModel, DataFrame]:
-    features = splitting.prepare_splits(ws.cleaned)[0]
-    return model.fit_vpc_model(features), features
+    return model.fit_vpc_model(ws.features, {"maxIter": ANALYSIS_TREES}), ws.features
 
 
 def fit_vpc_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -381,10 +431,9 @@ def model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     loaded = model.load_model(fresh, path)
     same = all(fitted.metrics[k] == loaded.metrics[k] for k in ("mae", "r2"))
     test = features.where(F.col("split") == "test")
-    before = fitted.predict(test).select("row_id", F.col("value_per_click_pred").alias("pred_before"))
-    after = loaded.predict(test).select("row_id", F.col("value_per_click_pred").alias("pred_after"))
-    joined = before.join(after, "row_id", "inner")
-    return joined.select("row_id", "pred_before", "pred_after", F.lit(same).alias("metrics_equal"))
+    once = fitted.predict(test).withColumnRenamed("value_per_click_pred", "pred_before")
+    twice = loaded.predict(once)
+    return twice.select("row_id", "pred_before", F.col("value_per_click_pred").alias("pred_after"), F.lit(same).alias("metrics_equal"))
 
 
 def _model_recommendations(ws: Workspace) -> DataFrame:
@@ -414,5 +463,7 @@ def run_all_stages(spark: SparkSession, folder: str) -> DataFrame:
     ws = Workspace(spark, folder)
     name = "run-all-" + hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:12]
     out = os.path.join(checkpoint_root(spark), "bidscope", name)
-    paths = stages.run_stages(spark, ws.path("ad_performance"), ws.path("scenarios"), out)
+    paths = stages.run_stages(
+        spark, ws.path("ad_performance"), ws.path("scenarios"), out, model_params={"maxIter": ANALYSIS_TREES}
+    )
     return spark.read.parquet(os.path.join(paths["compare"], "kpi_summary"))

@@ -4,16 +4,18 @@
 2. split: cut the cleaned table chronologically; write features and labels
    partitioned by split, and the cut thresholds.
 3. train: fit the value-per-click model on train, validate it, score test rows,
-   turn predictions into bid recommendations; write model, metrics and
-   recommendations (sorted by change_pct, largest first).
+   turn predictions into bid recommendations; write model, metrics,
+   recommendations (sorted by change_pct, largest first) and the five largest
+   and smallest changes.
 4. compare: project the recommendations under a scenario and write the daily
    comparison and its side reports.
 
 Every stage reads the previous stage's written output, so each stage boundary
-cuts lineage, and each writes a completion marker last, naming its output.
-A rerun reads the completed stages back and recomputes from the first
-incomplete one onwards, so a run stopped at any point completes with the same
-outputs as an uninterrupted run. Each write goes to a fresh attempt folder and
+cuts lineage, and each writes a completion marker last, naming its output and
+what it was made from: the state of the input files, the parameters, and the
+output of the stage before. A rerun reads back the stages for which this still
+holds and recomputes the others, so a run stopped at any point completes with
+the same outputs as an uninterrupted run, and changed inputs are never missed. Each write goes to a fresh attempt folder and
 the marker points at it: a stage's new output replaces its earlier one for
 every reader, and nothing an earlier run wrote is deleted.
 """
@@ -22,15 +24,15 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidscope.config import DEFAULT_SCENARIO
+from bidscope.config import DEFAULT_SCENARIO, MODEL_PARAMS
 from bidscope.operators import bidding, cleaning, model, projection, reports, splitting
-from bidscope.sources.attempts import latest_attempt, new_attempt
-from bidscope.sources.snapshots import read_snapshots, require_columns, write_table
+from bidscope.sources.attempts import file_state, latest_attempt, new_attempt
+from bidscope.sources.snapshots import read_snapshots, write_table
 
 STAGES = ("clean", "split", "train", "compare")
 
@@ -40,12 +42,9 @@ def _mark(spark: SparkSession, out: str, stage: str, info: Mapping) -> None:
     spark.createDataFrame([(json.dumps(dict(info)),)], "info string").coalesce(1).write.text(path)
 
 
-def _marker(spark: SparkSession, out: str, stage: str) -> str | None:
-    return latest_attempt(spark, os.path.join(out, "_stages", stage))
-
-
 def _info(spark: SparkSession, out: str, stage: str) -> dict:
-    return json.loads(spark.read.text(_marker(spark, out, stage)).collect()[0][0])
+    path = latest_attempt(spark, os.path.join(out, "_stages", stage))
+    return json.loads(spark.read.text(path).first()[0]) if path else {}
 
 
 def _plan_from(info: Mapping) -> splitting.SplitPlan:
@@ -67,52 +66,73 @@ def run_stages(
         "splits": os.path.join(out, "splits"),
         "model": os.path.join(out, "model"),
         "recommendations": os.path.join(out, "recommendations"),
+        "extremes": os.path.join(out, "extremes"),
         "reports": os.path.join(out, "reports"),
     }
-    first_missing = next((i for i, s in enumerate(STAGES) if _marker(spark, out, s) is None), len(STAGES))
+    run = _Run(spark, out)
+    inputs = file_state(spark, raw_path)
+    params = {**MODEL_PARAMS, **(model_params or {})}
 
-    if first_missing <= 0:
+    def clean() -> dict:
         raw = read_snapshots(spark, raw_path)
         cleaned, bounds = cleaning.clean_and_engineer(raw)
         target = new_attempt(paths["cleaned"])
         write_table(cleaned, target)
-        counts = cleaning.quality_counts(raw).collect()[0].asDict()
-        _mark(spark, out, "clean", {"path": target, "bounds": bounds.bounds, "quality": counts})
-    cleaned = spark.read.parquet(_info(spark, out, "clean")["path"])
+        return {"path": target, "bounds": bounds.bounds, "quality": cleaning.quality_counts(raw).first().asDict()}
+
+    cleaned = spark.read.parquet(run.stage("clean", [inputs], clean)["path"])
 
-    if first_missing <= 1:
-        require_columns(cleaned, splitting.REQUIRED_FOR_SPLIT)
+    def split() -> dict:
         prepared, plan = splitting.prepare_splits(cleaned)
         target = new_attempt(paths["splits"])
         write_table(prepared, target, partition_by=("split",))
-        cuts = [c.__dict__ for c in plan.cuts]
-        _mark(spark, out, "split", {"path": target, "n": plan.n, "cuts": cuts, "sizes": plan.sizes})
-    split_info = _info(spark, out, "split")
+        return {"path": target, "n": plan.n, "cuts": [c.__dict__ for c in plan.cuts], "sizes": plan.sizes}
+
+    split_info = run.stage("split", [], split)
     plan = _plan_from(split_info)
-    splits = spark.read.parquet(split_info["path"])
 
-    if first_missing <= 2:
-        fitted = model.fit_vpc_model(splits, model_params)
+    def train() -> dict:
+        fitted = model.fit_vpc_model(spark.read.parquet(split_info["path"]), params)
         model_path = new_attempt(paths["model"])
         model.save_model(spark, fitted, model_path)
         test = cleaned.withColumn("split", plan.split_column()).where(F.col("split") == "test")
         recs = bidding.recommendations(fitted.predict(test))
-        ordered = recs.orderBy(F.col("change_pct").desc_nulls_last(), F.col("row_id").asc())
         target = new_attempt(paths["recommendations"])
-        write_table(ordered, target)
-        _mark(spark, out, "train", {"path": target, "model": model_path, "metrics": fitted.metrics})
-    recs = spark.read.parquet(_info(spark, out, "train")["path"])
+        write_table(recs.orderBy(F.col("change_pct").desc_nulls_last(), F.col("row_id").asc()), target)
+        extremes = new_attempt(paths["extremes"])
+        write_table(bidding.top_bid_changes(spark.read.parquet(target)), extremes)
+        return {"path": target, "model": model_path, "extremes": extremes, "metrics": fitted.metrics}
+
+    recs = spark.read.parquet(run.stage("train", [params], train)["path"])
 
-    if first_missing <= 3:
+    def compare() -> dict:
         scen = projection.get_scenario(spark.read.parquet(scenarios_path), scenario)
-        with_split = cleaned.withColumn("split", plan.split_column())
         target = new_attempt(paths["reports"])
-        for name, df in compare_reports(with_split, recs, scen).items():
+        for name, df in compare_reports(cleaned.withColumn("split", plan.split_column()), recs, scen).items():
             write_table(df, os.path.join(target, name))
-        _mark(spark, out, "compare", {"path": target, "scenario": scenario})
+        return {"path": target, "scenario": scenario}
+
+    run.stage("compare", [scenario, file_state(spark, scenarios_path)], compare)
     return {s: _info(spark, out, s)["path"] for s in STAGES}
 
 
+class _Run:
+    """The stages of one run, each reused if it was made from the same things."""
+
+    def __init__(self, spark: SparkSession, out: str):
+        self.spark, self.out, self.before = spark, out, ""
+
+    def stage(self, name: str, made_from: list, work: Callable[[], dict]) -> dict:
+        """What the stage's marker says, after doing its work if needed."""
+        made_from = json.loads(json.dumps([self.before, *made_from]))
+        info = _info(self.spark, self.out, name)
+        if info.get("made_from") != made_from:
+            info = {**work(), "made_from": made_from}
+            _mark(self.spark, self.out, name, info)
+        self.before = info["path"]
+        return info
+
+
 def compare_reports(cleaned_split: DataFrame, recs: DataFrame, scenario: projection.Scenario) -> dict[str, DataFrame]:
     """The daily comparison and every side report, from one projection."""
     proj = projection.project_outcomes(recs, scenario)

@@ -48,7 +48,7 @@ class Workspace:
 
     @cached_property
     def export_lines(self) -> DataFrame:
-        return read_raw(self.spark, self.path("export_lines"), balance=True)
+        return read_raw(self.spark, self.path("export_lines"))
 
     # Cleaning and split ----------------------------------------------------
     @cached_property
@@ -64,17 +64,28 @@ class Workspace:
         return self._cleaned[1]
 
     @cached_property
-    def _split(self):
-        return splitting.chronological_split(self.cleaned)
+    def enriched(self) -> DataFrame:
+        """Cleaned rows before clipping, which changes neither their dates nor their number."""
+        return cleaning.enrich(self.raw)
 
-    @property
+    @cached_property
+    def split_plan(self) -> splitting.SplitPlan:
+        return splitting.plan_split(self.enriched)
+
+    @cached_property
     def split(self) -> DataFrame:
         """The cleaned table with its `split` column."""
-        return self._split[0]
+        return self.cleaned.withColumn("split", self.split_plan.split_column())
 
     @property
-    def split_plan(self) -> splitting.SplitPlan:
-        return self._split[1]
+    def enriched_split(self) -> DataFrame:
+        """The rows before clipping, with their `split`: enough where no clipped measure is used."""
+        return self.enriched.withColumn("split", self.split_plan.split_column())
+
+    @property
+    def features(self) -> DataFrame:
+        """Key, split, features and labels of every cleaned row."""
+        return splitting.feature_table(self.split)
 
     @cached_property
     def segments(self) -> DataFrame:
@@ -141,20 +152,3 @@ class Workspace:
 
     def comparison(self) -> DataFrame:
         return reports.comparison_table(self.daily)
-
-    def side_reports(self) -> dict[str, DataFrame]:
-        """The reports that accompany the daily comparison, from the same projection."""
-        kpi = reports.kpi_summary(self.daily)
-        buckets = projection.bid_buckets(self.increases)
-        return {
-            "kpi_summary": kpi,
-            "kpi_table": reports.kpi_table(kpi),
-            "lift_by_bid_bucket": reports.lift_by_bid_bucket(buckets),
-            "lift_pivot": reports.lift_pivot(self.increases),
-            "bid_response": reports.bid_response(self.increases),
-            "top_segments": reports.top_segments(self.increases),
-            "segment_lift_market": reports.segment_lift(self.aligned, self.projection, "market"),
-            "segment_lift_channel": reports.segment_lift(self.aligned, self.projection, "channel"),
-            "segment_lift_device": reports.segment_lift(self.aligned, self.projection, "device"),
-            "bid_revenue_points": projection.bid_revenue_points(self.deltas),
-        }

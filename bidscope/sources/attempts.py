@@ -8,6 +8,7 @@ replaces what readers see without removing anything a previous run wrote.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import time
 import uuid
@@ -46,3 +47,13 @@ def latest_attempt(spark: SparkSession, folder: str) -> str | None:
         if name.startswith("attempt=") and exists(spark, os.path.join(path, "_SUCCESS")):
             return path
     return None
+
+
+def file_state(spark: SparkSession, path: str) -> str:
+    """A digest of the paths, sizes and modification times of all files at or under `path`."""
+    fs, p = _fs(spark, path)
+    files, found = fs.listFiles(p, True), []
+    while files.hasNext():
+        f = files.next()
+        found.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return hashlib.sha256(repr(sorted(found)).encode()).hexdigest()

@@ -21,8 +21,9 @@ REQUIRED_EXPORT_COLUMNS = tuple(name for name, _ in SNAPSHOT_FIELDS)
 MEASURES = ("impressions", "clicks", "cost", "conversions", "revenue")
 
 # One CSV field after its leading comma: a quoted field or unquoted text. Lines
-# get a comma put in front, so that every match is non-empty.
-_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
+# get a comma put in front, so that every match is non-empty. The quoted text is
+# matched without backtracking, whose depth would grow with its length.
+_FIELD = r',("(?:[^"]|"")*+"|[^,]*)'
 _DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _WHOLE = r"^[+-]?[0-9]+$"
 _DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
@@ -85,8 +86,8 @@ def typed_rows(joined: DataFrame) -> DataFrame:
 
 
 def rejected_rows(joined: DataFrame) -> DataFrame:
-    """Data lines (joined to their header) whose field count differs from the header's."""
-    bad = joined.where(F.col("fields") != F.col("expected"))
+    """Data lines (joined to their header) whose field count differs from the header's, or that have no header."""
+    bad = joined.where(~F.col("fields").eqNullSafe(F.col("expected")))
     return bad.select(*EXPORT_KEY, "line", F.col("fields").cast("int"), F.col("expected").cast("int"))
 
 
@@ -121,8 +122,11 @@ def ingest_exports(lines: DataFrame) -> DataFrame:
 
 
 def quarantine_lines(lines: DataFrame) -> DataFrame:
-    """Data lines whose field count differs from their file header's, verbatim."""
-    return rejected_rows(_with_header(lines))
+    """Data lines whose field count differs from their file header's, verbatim.
+
+    Lines of a file without a header are rejected too, with no expected count.
+    """
+    return rejected_rows(_with_header(lines, how="left"))
 
 
 def missing_columns(lines: DataFrame) -> DataFrame:

@@ -65,32 +65,17 @@ def conform(df: DataFrame, schema: T.StructType = SNAPSHOT_SCHEMA) -> DataFrame:
     return df.select(*declared, *extras)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Rebalance a scan that yields fewer partitions than the session has cores.
-
-    A table stored as one large row group is read by one task; spreading its
-    rows once lets every later narrow step and partial aggregate use all
-    cores. Scans that already have enough splits (any large table) are left
-    untouched, so no shuffle is added where it is not needed.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
 def read_snapshots(spark: SparkSession, path: str, schema: T.StructType = SNAPSHOT_SCHEMA) -> DataFrame:
     """Read a Parquet snapshot table and conform it to the declared schema.
 
     A missing path is an error (Spark raises when the path does not exist).
     """
-    return conform(spread(spark.read.parquet(path)), schema)
+    return conform(spark.read.parquet(path), schema)
 
 
-def read_raw(spark: SparkSession, path: str, balance: bool = False) -> DataFrame:
-    """Read a Parquet table exactly as stored (rebalanced across cores if `balance`)."""
-    df = spark.read.parquet(path)
-    return spread(df) if balance else df
+def read_raw(spark: SparkSession, path: str) -> DataFrame:
+    """Read a Parquet table exactly as stored."""
+    return spark.read.parquet(path)
 
 
 def read_csv(
@@ -103,9 +88,11 @@ def read_csv(
 
     Only empty fields are missing by default (so a market called `NA` survives);
     `null_tokens` adds more. Columns in the file but not in `schema` are kept as
-    text; declared columns the file lacks are an error.
+    text; declared columns the file lacks are an error. Quotes inside a quoted
+    field are doubled. A field ends with its line, so that large files can be
+    read in parts.
     """
-    raw = spark.read.option("header", True).option("encoding", "UTF-8").option("mode", "PERMISSIVE").csv(path)
+    raw = spark.read.option("header", True).option("encoding", "UTF-8").option("escape", '"').csv(path)
     for token in null_tokens:
         raw = raw.replace(token, None)
     require_columns(raw, schema.fieldNames())
@@ -126,8 +113,11 @@ def read_csv(
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write headered CSV to a new folder `path` (pass `mode="overwrite"` to replace it)."""
-    df.write.mode(mode).option("header", True).option("emptyValue", "").csv(path)
+    """Write headered CSV to a new folder `path` (pass `mode="overwrite"` to replace it).
+
+    Nulls and empty strings both become empty fields, which `read_csv` reads as null.
+    """
+    df.write.mode(mode).option("header", True).option("emptyValue", "").option("escape", '"').csv(path)
 
 
 def write_table(
@@ -138,7 +128,7 @@ def write_table(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if fmt == "csv":
-        writer = writer.option("header", True)
+        writer = writer.option("header", True).option("escape", '"')
     writer.save(path)
 
 
