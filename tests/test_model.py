@@ -20,6 +20,13 @@ def test_beats_mean_predictor(fitted):
     assert fm.metrics["mae"] < fm.metrics["baseline_mae"]
 
 
+def test_every_labelled_row_and_tree_is_used(fitted):
+    fm, features = fitted
+    labelled = features.where("split = 'train' AND value_per_click IS NOT NULL").count()
+    assert (fm.metrics["trees"], fm.metrics["train_rows"]) == (10, labelled)
+    assert not fm.model.stages[-1].isSet("validationIndicatorCol")
+
+
 def test_scores_unseen_categories(spark, fitted):
     fm, features = fitted
     row = features.where(F.col("split") == "test").limit(1).withColumn("market", F.lit("never-seen"))
