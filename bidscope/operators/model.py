@@ -110,7 +110,9 @@ def fit_vpc_model(features: DataFrame, params: Mapping | None = None) -> FittedM
     checkpoint_root(features.sparkSession)
     categorical, numeric = feature_roles(features)
     labelled = features.where(F.col(LABEL).isNotNull())
-    train = labelled.where(F.col("split") == "train").persist()
+    # Every level of every tree reads the train rows, so they are dealt evenly once.
+    parts = int(features.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    train = labelled.where(F.col("split") == "train").repartition(parts).persist()
     model = build_pipeline(categorical, numeric, params).fit(train)
     fitted = FittedModel(model, categorical, numeric, {})
     stats = train.agg(F.count(F.lit(1)).alias("n"), F.avg(LABEL).alias("mean")).first()
