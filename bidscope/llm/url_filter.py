@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bidscope.llm.main_text import split_url
+from bidscope.llm.tables import stored
 
 #: Segments of a path that count one by one; what follows is one more segment.
 DEPTH = 6
@@ -49,21 +50,27 @@ def path_templates(shapes: DataFrame) -> DataFrame:
     """Adds `template` and `parent` to rows (host, shape, urls): one row per host and shape.
 
     Level by level, a segment stays if it has at least MIN_SHARE of the URLs
-    that agree with it so far, and is a wildcard otherwise.
+    that agree with it so far, and is a wildcard otherwise. At most
+    1 / MIN_SHARE segments stay below a template; they are found by sums and
+    joined back, so that no task holds all URLs of a host.
     """
-    parts = F.split(F.col("shape"), "/", DEPTH + 1)
-    rows = shapes.withColumn("parts", parts).withColumn("template", F.lit("")).withColumn("parent", F.lit(""))
-    for k in range(1, DEPTH + 1):
-        part = F.get("parts", F.lit(k))
-        rows = rows.withColumn("part", part)
-        total = F.sum("urls").over(Window.partitionBy("host", "template"))
-        own = F.sum("urls").over(Window.partitionBy("host", "template", "part"))
-        rows = rows.withColumn("usual", own >= MIN_SHARE * total)
+    rows = stored(shapes.withColumn("parts", F.split("shape", "/", DEPTH + 1)).withColumns({"template": F.lit(""), "parent": F.lit("")}), "path-levels")
+    deepest = rows.agg(F.max(F.size("parts"))).first()[0] or 1
+    for k in range(1, deepest):
+        rows = rows.withColumn("part", F.get("parts", F.lit(k)))
+        segments = rows.groupBy("host", "template", "part").agg(F.sum("urls").alias("own"))
+        totals = segments.groupBy("host", "template").agg(F.sum("own").alias("total"))
+        usual = segments.join(totals, ["host", "template"]).where(F.col("own") >= MIN_SHARE * F.col("total"))
+        usual = usual.select("host", "template", "part", F.lit(True).alias("usual"))
+        rows = rows.join(usual, ["host", "template", "part"], "left")
         step = F.concat("template", F.lit("/"), F.when(F.col("usual"), F.col("part")).otherwise("*"))
         longer = F.col("part").isNotNull()
-        rows = rows.withColumn("parent", F.when(longer, F.col("template")).otherwise(F.col("parent")))
-        rows = rows.withColumn("template", F.when(longer, step).otherwise(F.col("template")))
-    return rows.drop("parts", "part", "usual")
+        # Both columns are set at once: the parent is the template before this step.
+        rows = rows.withColumns(
+            {"parent": F.when(longer, F.col("template")).otherwise(F.col("parent")), "template": F.when(longer, step).otherwise(F.col("template"))}
+        )
+        rows = stored(rows.drop("part", "usual"), "path-levels")
+    return rows.drop("parts")
 
 
 def judged_templates(shapes: DataFrame) -> DataFrame:
@@ -73,14 +80,16 @@ def judged_templates(shapes: DataFrame) -> DataFrame:
     together take the share of bad URLs of those together.
     """
     rows = path_templates(shapes)
-    template, parent = Window.partitionBy("host", "template"), Window.partitionBy("host", "parent")
-    rows = rows.withColumn("n", F.sum("urls").over(template)).withColumn("b", F.sum("bad").over(template))
-    rows = rows.withColumn("all_n", F.sum("urls").over(parent)).withColumn("all_b", F.sum("bad").over(parent))
+    templates = rows.groupBy("host", "parent", "template").agg(F.sum("urls").alias("n"), F.sum("bad").alias("b"))
+    # A parent has few templates, since rare segments share a wildcard.
+    siblings = Window.partitionBy("host", "parent")
+    templates = templates.withColumn("all_n", F.sum("n").over(siblings)).withColumn("all_b", F.sum("b").over(siblings))
     share = F.col("all_b") / F.col("all_n")
     error = F.sqrt(share * (1 - share) / F.col("n"))
     alike = F.abs(F.col("b") / F.col("n") - share) <= MERGE_ERRORS * error
     n, b = (F.when(alike, F.col(f"all_{c}")).otherwise(F.col(c)) for c in "nb")
-    return rows.select("host", "shape", "template", ((b + PRIOR_BAD * PRIOR_URLS) / (n + PRIOR_URLS)).alias("purity"))
+    purity = ((b + PRIOR_BAD * PRIOR_URLS) / (n + PRIOR_URLS)).alias("purity")
+    return rows.join(templates.select("host", "parent", "template", purity), ["host", "parent", "template"]).select("host", "shape", "template", "purity")
 
 
 def judged_urls(urls: DataFrame, rules: dict[str, str], row: Column, url: str = "url") -> DataFrame:
