@@ -11,6 +11,7 @@ the optimistic scenario raises revenue by 15% even where no bid changes.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -83,11 +84,11 @@ def coerce_inputs(recs: DataFrame) -> DataFrame:
     return recs.withColumns({c: zero_if_missing(c) for c in PROJECTED_INPUTS})
 
 
-def project_outcomes(recs: DataFrame, scenario: Scenario, key: str = "row_id") -> DataFrame:
-    """One row per recommendation: key, date and segment, coerced inputs, five projections."""
+def project_outcomes(recs: DataFrame, scenario: Scenario, key: str = "row_id", extra: Sequence[str] = ()) -> DataFrame:
+    """One row per recommendation: key, date and segment, coerced inputs, five projections, and columns `extra` as given."""
     coerced = coerce_inputs(recs)
     out = _with_projection(coerced, F.lit(scenario.elasticity), F.lit(scenario.vpc_bonus), F.lit(scenario.cvr_bonus))
-    return out.select(key, "date", "market", "channel", "device", *PROJECTED_INPUTS, *PROJECTED)
+    return out.select(key, "date", "market", "channel", "device", *PROJECTED_INPUTS, *PROJECTED, *extra)
 
 
 def project_all_scenarios(recs: DataFrame, scenarios: list[Scenario], key: str = "row_id") -> DataFrame:

@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 
 from bidscope.config import CLIP_COLUMNS, SEASON_FLAGS
 from bidscope.functions.calendar import add_calendar, add_season_flags, label_seasons
-from bidscope.operators import bidding, cleaning, encoding, model, projection, reports, splitting, standin
+from bidscope.operators import backtest, bidding, budget, cleaning, encoding, experiment, model, projection, reports, splitting, standin
 from bidscope.operators.ranking import global_positions
 from bidscope.plans import stages
 from bidscope.plans.workspace import Workspace
 from bidscope.session import checkpoint_root, run_folder
-from bidscope.sources import exports, snapshots
+from bidscope.sources import bid_upload, exports, snapshots
+from bidscope.sources.attempts import new_attempt
 
 #: Trees of the model in the analyses below, which fit it anew each time. The
 #: staged run takes its number from the caller, and by default all of MODEL_PARAMS.
@@ -320,6 +321,27 @@ def remove_redeliveries(spark: SparkSession, folder: str) -> DataFrame:
     return once.select("row_id", *columns, "deliveries")
 
 
+def experiment_readout(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the treatment group did better than control on each metric, and how sure that is."""
+    return experiment.experiment_readout(Workspace(spark, folder).cleaned)
+
+
+def bids_within_budget(spark: SparkSession, folder: str) -> DataFrame:
+    """Which recommended bids to apply so that projected cost does not exceed today's."""
+    ws = Workspace(spark, folder)
+    return budget.bids_within_budget(ws.recs, ws.scenario)
+
+
+def bid_upload_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the current bid of every ad segment as CSV for the ad platforms, and read it back.
+
+    Every run writes a new folder beside the earlier ones; the newest is current.
+    """
+    path = new_attempt(os.path.join(checkpoint_root(spark), "bidscope", "bid-upload"))
+    bid_upload.write_bids(Workspace(spark, folder).recs, path)
+    return bid_upload.read_bids(spark, path)
+
+
 def lift_by_bid_bucket(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, total and mean projected revenue lift per bid-increase bucket."""
     return reports.lift_by_bid_bucket(projection.bid_buckets(Workspace(spark, folder).increases))
@@ -386,6 +408,11 @@ def coerce_export_measures(spark: SparkSession, folder: str) -> DataFrame:
     return exports.coerce_export_measures(Workspace(spark, folder).export_lines)
 
 
+def account_spend_by_currency(spark: SparkSession, folder: str) -> DataFrame:
+    """Spend, conversions and revenue per ad account and currency."""
+    return exports.account_spend(Workspace(spark, folder).export_lines)
+
+
 def clean_exports(spark: SparkSession, folder: str) -> DataFrame:
     """Export rows cleaned like the snapshot table, clipped on their own quantiles."""
     typed = exports.ingest_exports(Workspace(spark, folder).export_lines)
@@ -409,6 +436,20 @@ def fit_vpc_model(spark: SparkSession, folder: str) -> DataFrame:
     return model.metrics_frame(spark, fitted)
 
 
+def fit_vpc_model_without_target_inputs(spark: SparkSession, folder: str) -> DataFrame:
+    """The model's validation figures when it cannot see what defines its target.
+
+    Left out are revenue and clicks, and the ratios that reveal clicks.
+    """
+    features = Workspace(spark, folder).features.drop("revenue", "clicks", "ctr_calc", "cpc_calc", "cvr_calc")
+    return model.metrics_frame(spark, model.fit_vpc_model(features, {"maxIter": ANALYSIS_TREES}))
+
+
+def backtest_vpc_model(spark: SparkSession, folder: str) -> DataFrame:
+    """How well the model would have predicted each past quarter from earlier data alone."""
+    return backtest.backtest(Workspace(spark, folder).enriched, {"maxIter": ANALYSIS_TREES})
+
+
 def predict_vpc(spark: SparkSession, folder: str) -> DataFrame:
     """Model predictions for every valid and test row."""
     fitted, features = _fit(Workspace(spark, folder))

@@ -10,6 +10,8 @@ header positions are resolved once per file and joined to its data lines.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -59,12 +61,12 @@ def _data_lines(lines: DataFrame) -> DataFrame:
     return lines.where((F.col("line_no") > 1) & (text != "")).withColumn("__text", text)
 
 
-def header_positions(header_lines: DataFrame) -> DataFrame:
-    """Per file: the header's field count and the position of every required column."""
+def header_positions(header_lines: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Per file: the header's field count and the position of every required column and those in `extra`."""
     return headers(header_lines).select(
         "file_name",
         F.size("header").alias("expected"),
-        *[F.array_position("header", c).cast("int").alias(f"__pos_{c}") for c in REQUIRED_EXPORT_COLUMNS],
+        *[F.array_position("header", c).cast("int").alias(f"__pos_{c}") for c in (*REQUIRED_EXPORT_COLUMNS, *extra)],
     )
 
 
@@ -79,10 +81,10 @@ def _with_header(lines: DataFrame, positions: DataFrame | None = None, how: str
     return data.join(hdr, "file_name", how).withColumn("fields", F.size("__fields"))
 
 
-def typed_rows(joined: DataFrame) -> DataFrame:
-    """Typed snapshot columns of data lines already joined to their header positions."""
+def typed_rows(joined: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Typed snapshot columns, and `extra` ones as text, of data lines already joined to their header positions."""
     ok = joined.where(F.col("fields") == F.col("expected"))
-    return ok.select(*EXPORT_KEY, *[_typed(n, t).alias(n) for n, t in SNAPSHOT_FIELDS])
+    return ok.select(*EXPORT_KEY, *[_typed(n, t).alias(n) for n, t in SNAPSHOT_FIELDS], *[_field(c).alias(c) for c in extra])
 
 
 def rejected_rows(joined: DataFrame) -> DataFrame:
@@ -121,6 +123,25 @@ def ingest_exports(lines: DataFrame) -> DataFrame:
     return typed_rows(_with_header(lines))
 
 
+def account_spend(lines: DataFrame) -> DataFrame:
+    """Spend, conversions and revenue per ad account and currency, which is never converted.
+
+    The account is the folder that holds the export file. Exports overlap, so
+    rows of one account that agree in every column count once, from whatever file
+    they come. An account or currency that is not given is a group of its own.
+    """
+    rows = typed_rows(_with_header(lines, header_positions(lines, ("currency",))), ("currency",))
+    folder = F.regexp_extract("file_name", "([^/]+)/[^/]*$", 1)
+    rows = rows.withColumn("account", F.when(folder != "", folder)).drop(*EXPORT_KEY).distinct()
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).alias(c)
+    return rows.groupBy("account", "currency").agg(
+        F.count(F.lit(1)).alias("rows"),
+        *map(total, ("cost", "conversions", "revenue")),
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
+    )
+
+
 def quarantine_lines(lines: DataFrame) -> DataFrame:
     """Data lines whose field count differs from their file header's, verbatim.
 

@@ -83,6 +83,7 @@ def read_csv(
     path: str,
     schema: T.StructType = SNAPSHOT_SCHEMA,
     null_tokens: Sequence[str] = (),
+    multi_line: bool = False,
 ) -> DataFrame:
     """Read headered UTF-8 CSV, matching columns by header name, with declared types.
 
@@ -90,9 +91,10 @@ def read_csv(
     `null_tokens` adds more. Columns in the file but not in `schema` are kept as
     text; declared columns the file lacks are an error. Quotes inside a quoted
     field are doubled. A field ends with its line, so that large files can be
-    read in parts.
+    read in parts; with `multi_line` quoted fields may hold line breaks, and each
+    file is read by one task.
     """
-    raw = spark.read.option("header", True).option("encoding", "UTF-8").option("escape", '"').csv(path)
+    raw = spark.read.option("header", True).option("encoding", "UTF-8").option("escape", '"').option("multiLine", multi_line).csv(path)
     for token in null_tokens:
         raw = raw.replace(token, None)
     require_columns(raw, schema.fieldNames())
@@ -112,12 +114,17 @@ def read_csv(
     return raw.select(*typed, *extras)
 
 
+#: Rows of one CSV file, which a reader of fields with line breaks takes whole.
+CSV_FILE_ROWS = 2_000_000
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write headered CSV to a new folder `path` (pass `mode="overwrite"` to replace it).
 
     Nulls and empty strings both become empty fields, which `read_csv` reads as null.
     """
-    df.write.mode(mode).option("header", True).option("emptyValue", "").option("escape", '"').csv(path)
+    spaces = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    df.write.mode(mode).options(header=True, emptyValue="", escape='"', maxRecordsPerFile=CSV_FILE_ROWS, **spaces).csv(path)
 
 
 def write_table(

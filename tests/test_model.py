@@ -5,7 +5,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from bidscope.config import LABELS
 from bidscope.operators import model, splitting
+from bidscope.operators.backtest import backtest
 from bidscope.plans.workspace import Workspace
 
 
@@ -50,3 +52,15 @@ def test_importances_sum_to_one(spark, fitted):
     rows = model.importances_frame(spark, fm).collect()
     assert sum(r.importance for r in rows) == pytest.approx(1.0)
     assert [r.rank for r in rows] == list(range(1, len(rows) + 1))
+
+
+def test_backtest_fits_each_quarter_on_earlier_rows(spark):
+    # Made-up rows: the label is 1 in the first quarter, 2 in the second and 5 in the third.
+    days = [("2024-02-01", 1.0), ("2024-05-01", 2.0), ("2024-08-01", 5.0)]
+    rows = [(i, d, "US", float(i), v) for i, (d, v) in enumerate(days * 20)]
+    df = spark.createDataFrame(rows, "row_id long, date string, market string, cost double, value_per_click double")
+    df = df.withColumn("date", F.to_date("date")).withColumns({c: F.lit(None).cast("double") for c in LABELS if c != "value_per_click"})
+    got = [tuple(r) for r in backtest(df, {"maxIter": 1}).orderBy("quarter_start").collect()]
+    assert [r[1:3] for r in got] == [(20, 20), (40, 20)]
+    # Only one value was known before the second quarter; 1.5 is the mean before the third.
+    assert got[0][3:] == (1.0, None, 1.0) and got[1][5] == 3.5
