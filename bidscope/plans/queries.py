@@ -415,7 +415,10 @@ def account_spend_by_currency(spark: SparkSession, folder: str) -> DataFrame:
 
 def clean_exports(spark: SparkSession, folder: str) -> DataFrame:
     """Export rows cleaned like the snapshot table, clipped on their own quantiles."""
-    typed = exports.ingest_exports(Workspace(spark, folder).export_lines)
+    # The clipping bounds take several passes, so the lines are parsed once and kept as columns.
+    parsed = run_folder(spark, "parsed-exports")
+    snapshots.write_table(exports.ingest_exports(Workspace(spark, folder).export_lines), parsed)
+    typed = snapshots.read_raw(spark, parsed)
     cleaned, _ = cleaning.clean_and_engineer(typed, key=exports.EXPORT_KEY)
     return cleaned
 

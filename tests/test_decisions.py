@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from bidscope.operators import budget, experiment
 from bidscope.operators.projection import Scenario, project_outcomes
 from bidscope.operators.ranking import running_totals
+from bidscope.plans import queries
 from bidscope.plans.workspace import Workspace
 from bidscope.sources import bid_upload, exports
 
@@ -105,3 +106,10 @@ def test_account_spend_counts_copies_once_and_keeps_currencies_apart(spark):
     day = datetime.date(2025, 1, 2)
     got = {tuple(r) for r in exports.account_spend(lines).collect()}
     assert got == {("one", "EUR", 2, 5.5, 4, 0.0, day, day), ("one", "USD", 1, 1.5, 2, 0.0, day, day), ("one", None, 1, 2.0, 2, 0.0, day, day), (None, None, 1, 1.5, 2, 0.0, day, day)}
+
+
+def test_cleaned_exports_keep_the_complete_lines(spark, small_folder):
+    typed = queries.ingest_exports(spark, small_folder).where("market IS NOT NULL AND channel IS NOT NULL AND device IS NOT NULL")
+    want = {tuple(r) for r in typed.where("impressions IS NOT NULL AND clicks IS NOT NULL").select("file_name", "line_no").collect()}
+    got = queries.clean_exports(spark, small_folder).select("file_name", "line_no", "clicks", "impressions").collect()
+    assert {(r.file_name, r.line_no) for r in got} == want and len(got) == len(want)
