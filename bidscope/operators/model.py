@@ -17,7 +17,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
@@ -41,6 +41,8 @@ class FittedModel:
     categorical: list[str]
     numeric: list[str]
     metrics: dict
+    #: The clipping bounds of the rows it was fitted on, by column, for cleaning new rows alike.
+    bounds: Mapping[str, Sequence[float | None]] = field(default_factory=dict)
 
     def predict(self, df: DataFrame) -> DataFrame:
         """`df` with `value_per_click_pred` added (labels unused)."""
@@ -146,9 +148,9 @@ def importances_frame(spark: SparkSession, fitted: FittedModel) -> DataFrame:
 
 
 def save_model(spark: SparkSession, fitted: FittedModel, path: str) -> None:
-    """Store the fitted pipeline and, beside it, its roles and metrics as JSON, in a new folder."""
+    """Store the fitted pipeline and, beside it, its roles, metrics and clipping bounds as JSON, in a new folder."""
     fitted.model.write().save(os.path.join(path, "pipeline"))
-    meta = {"categorical": fitted.categorical, "numeric": fitted.numeric, "metrics": fitted.metrics}
+    meta = {"categorical": fitted.categorical, "numeric": fitted.numeric, "metrics": fitted.metrics, "bounds": dict(fitted.bounds)}
     spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.text(os.path.join(path, "meta"))
 
 
@@ -156,4 +158,4 @@ def load_model(spark: SparkSession, path: str) -> FittedModel:
     """Load what `save_model` stored."""
     model = PipelineModel.read().session(spark).load(os.path.join(path, "pipeline"))
     meta = json.loads(spark.read.text(os.path.join(path, "meta")).collect()[0][0])
-    return FittedModel(model, meta["categorical"], meta["numeric"], meta["metrics"])
+    return FittedModel(model, meta["categorical"], meta["numeric"], meta["metrics"], meta["bounds"])

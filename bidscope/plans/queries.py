@@ -425,7 +425,17 @@ def clean_exports(spark: SparkSession, folder: str) -> DataFrame:
 
 # Model -----------------------------------------------------------------------------
 def _fit(ws: Workspace) -> tuple[model.FittedModel, DataFrame]:
-    return model.fit_vpc_model(ws.features, {"maxIter": ANALYSIS_TREES}), ws.features
+    fitted = model.fit_vpc_model(ws.features, {"maxIter": ANALYSIS_TREES})
+    fitted.bounds = ws.bounds.bounds
+    return fitted, ws.features
+
+
+def saved_vpc_model(ws: Workspace) -> tuple[model.FittedModel, str]:
+    """The model fitted on the workspace's train rows, and the new folder under the checkpoint folder that holds it."""
+    fitted, _ = _fit(ws)
+    path = run_folder(ws.spark, "vpc-model")
+    model.save_model(ws.spark, fitted, path)
+    return fitted, path
 
 
 def fit_vpc_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -433,9 +443,7 @@ def fit_vpc_model(spark: SparkSession, folder: str) -> DataFrame:
 
     The fitted model and its metrics are saved under the checkpoint folder.
     """
-    ws = Workspace(spark, folder)
-    fitted, _ = _fit(ws)
-    model.save_model(spark, fitted, run_folder(spark, "vpc-model"))
+    fitted, _ = saved_vpc_model(Workspace(spark, folder))
     return model.metrics_frame(spark, fitted)
 
 
@@ -468,13 +476,12 @@ def feature_importances(spark: SparkSession, folder: str) -> DataFrame:
 
 def model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Save the model and metrics, load them in a new session, and compare test predictions."""
-    fitted, features = _fit(Workspace(spark, folder))
-    path = run_folder(spark, "vpc-model")
-    model.save_model(spark, fitted, path)
+    ws = Workspace(spark, folder)
+    fitted, path = saved_vpc_model(ws)
     fresh = spark.newSession()
     loaded = model.load_model(fresh, path)
     same = all(fitted.metrics[k] == loaded.metrics[k] for k in ("mae", "r2"))
-    test = features.where(F.col("split") == "test")
+    test = ws.features.where(F.col("split") == "test")
     once = fitted.predict(test).withColumnRenamed("value_per_click_pred", "pred_before")
     twice = loaded.predict(once)
     return twice.select("row_id", "pred_before", F.col("value_per_click_pred").alias("pred_after"), F.lit(same).alias("metrics_equal"))

@@ -80,7 +80,8 @@ def run_stages(
         write_table(cleaned, target)
         return {"path": target, "bounds": bounds.bounds, "quality": cleaning.quality_counts(raw).first().asDict()}
 
-    cleaned = spark.read.parquet(run.stage("clean", [inputs], clean)["path"])
+    clean_info = run.stage("clean", [inputs], clean)
+    cleaned = spark.read.parquet(clean_info["path"])
 
     def split() -> dict:
         prepared, plan = splitting.prepare_splits(cleaned)
@@ -93,6 +94,7 @@ def run_stages(
 
     def train() -> dict:
         fitted = model.fit_vpc_model(spark.read.parquet(split_info["path"]), params)
+        fitted.bounds = clean_info["bounds"]
         model_path = new_attempt(paths["model"])
         model.save_model(spark, fitted, model_path)
         test = cleaned.withColumn("split", plan.split_column()).where(F.col("split") == "test")

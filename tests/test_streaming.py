@@ -1,10 +1,13 @@
 """Streaming jobs: same result as batch, whatever the batches, across a restart."""
 
 import os
+from dataclasses import replace
 
+import pytest
 from pyspark.sql import functions as F
 
-from bidscope.operators import cleaning
+from bidscope.operators import bidding, cleaning, model
+from bidscope.plans.workspace import Workspace
 from bidscope.sources import exports
 from bidscope.sources.snapshots import read_snapshots
 from bidscope.streaming import exports as export_stream
@@ -55,3 +58,36 @@ def test_export_lines_before_their_header(spark, small_folder, scratch):
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0
     assert export_stream.quarantined(spark, out).exceptAll(exports.quarantine_lines(lines)).count() == 0
+
+
+@pytest.fixture(scope="module")
+def saved_model(spark, small_folder, tmp_path_factory):
+    ws = Workspace(spark, small_folder)
+    fitted = model.fit_vpc_model(ws.features, {"maxIter": 2})
+    fitted.bounds = ws.bounds.bounds
+    path = str(tmp_path_factory.mktemp("models") / "model")
+    model.save_model(spark, fitted, path)
+    return ws, fitted, path
+
+
+def test_streamed_bids_equal_one_batch_across_a_restart(spark, saved_model, scratch):
+    ws, fitted, path = saved_model
+    test = ws.split.where("split = 'test'")
+    raw = ws.raw.join(test.select("row_id"), "row_id", "left_semi")
+    landing = os.path.join(scratch, "landing")
+    out, ck = stream.folders(scratch, "bids")
+    for part in ("row_id % 3 = 1", "row_id % 3 != 1"):  # not in delivery order
+        _deliver(raw.where(part), landing)
+        stream.run_to_end(stream.bid_recommendations(spark, landing, path, out, ck, files_per_batch=1))
+    got = {r.row_id: r for r in spark.read.parquet(out).collect()}
+    want = bidding.recommendations(fitted.predict(test)).select(*stream.BID_COLUMNS).collect()
+    assert spark.read.parquet(out).count() == len(want) > 0
+    assert all(got[r.row_id] == r for r in want)
+
+
+def test_streamed_bids_need_the_clipping_bounds(spark, saved_model, scratch):
+    fitted = saved_model[1]
+    path = os.path.join(scratch, "model")
+    model.save_model(spark, replace(fitted, bounds={}), path)
+    with pytest.raises(ValueError, match="clipping bounds"):
+        stream.bid_recommendations(spark, scratch, path, *stream.folders(scratch, "bids"))
