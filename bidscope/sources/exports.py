@@ -70,7 +70,7 @@ def header_positions(header_lines: DataFrame, extra: Sequence[str] = ()) -> Data
     )
 
 
-def _with_header(lines: DataFrame, positions: DataFrame | None = None, how: str = "inner") -> DataFrame:
+def with_header(lines: DataFrame, positions: DataFrame | None = None, how: str = "inner") -> DataFrame:
     """Data lines joined to their file's header and field positions.
 
     One header row per file; joined on file_name, with adaptive skew
@@ -120,7 +120,7 @@ def ingest_exports(lines: DataFrame) -> DataFrame:
     extra columns are dropped; an empty field is NULL; numbers must be finite
     decimals (whole numbers for count columns), dates yyyy-mm-dd.
     """
-    return typed_rows(_with_header(lines))
+    return typed_rows(with_header(lines))
 
 
 def account_spend(lines: DataFrame) -> DataFrame:
@@ -130,7 +130,7 @@ def account_spend(lines: DataFrame) -> DataFrame:
     rows of one account that agree in every column count once, from whatever file
     they come. An account or currency that is not given is a group of its own.
     """
-    rows = typed_rows(_with_header(lines, header_positions(lines, ("currency",))), ("currency",))
+    rows = typed_rows(with_header(lines, header_positions(lines, ("currency",))), ("currency",))
     folder = F.regexp_extract("file_name", "([^/]+)/[^/]*$", 1)
     rows = rows.withColumn("account", F.when(folder != "", folder)).drop(*EXPORT_KEY).distinct()
     total = lambda c: F.coalesce(F.sum(c), F.lit(0)).alias(c)
@@ -147,7 +147,7 @@ def quarantine_lines(lines: DataFrame) -> DataFrame:
 
     Lines of a file without a header are rejected too, with no expected count.
     """
-    return rejected_rows(_with_header(lines, how="left"))
+    return rejected_rows(with_header(lines, how="left"))
 
 
 def missing_columns(lines: DataFrame) -> DataFrame:
@@ -164,7 +164,7 @@ def coerce_export_measures(lines: DataFrame) -> DataFrame:
     Surrounding spaces are trimmed; decimals with exponents parse; NaN, empty
     or missing fields give 0.0; infinity is kept.
     """
-    joined = _with_header(lines).where(F.col("fields") == F.col("expected"))
+    joined = with_header(lines).where(F.col("fields") == F.col("expected"))
 
     def measure(name: str) -> Column:
         t = F.trim(_field(name))

@@ -3,9 +3,10 @@
 Lines of one file, header included, can land in different micro-batches and
 in any order. Each micro-batch (through `foreachBatch`, keyed by its batch id):
 
-1. stores the headers it brings under `headers/batch_id=<id>`;
+1. adds the headers it brings to those known before, and stores them all
+   under `headers/batch_id=<id>`, one row per file;
 2. joins its data lines, plus the lines still waiting from the previous
-   batch, to every header stored so far;
+   batch, to these headers;
 3. writes typed rows to `rows/batch_id=<id>` and malformed lines to
    `quarantine/batch_id=<id>`, and the lines whose header has not arrived yet
    to `pending/batch_id=<id>`.
@@ -13,8 +14,9 @@ in any order. Each micro-batch (through `foreachBatch`, keyed by its batch id):
 Every write goes to a fresh attempt folder inside the folder of its batch id,
 and readers take one complete attempt per batch id, so a batch that is
 replayed after a failure yields the same output once: nothing is lost,
-written twice or deleted. Only lines waiting for their header are carried
-forward; a header, once stored, is one small row per file.
+written twice or deleted. A batch reads nothing but what the batch before it
+left: the headers and the lines that still wait for theirs. So its work does not
+grow with the number of earlier batches or the lines that they wrote.
 """
 
 from __future__ import annotations
@@ -39,18 +41,10 @@ LINE_SCHEMA = T.StructType(
 )
 
 
-def _batches(spark: SparkSession, root: str, before: int | None = None) -> list[str]:
-    """One complete attempt per batch folder under `root` (batch ids below `before`)."""
-    paths = []
-    for name in subfolders(spark, root):
-        if not name.startswith("batch_id="):
-            continue
-        if before is not None and int(name.split("=", 1)[1]) >= before:
-            continue
-        path = latest_attempt(spark, os.path.join(root, name))
-        if path is not None:
-            paths.append(path)
-    return paths
+def _batches(spark: SparkSession, root: str) -> list[str]:
+    """One complete attempt per batch folder under `root`."""
+    found = (latest_attempt(spark, os.path.join(root, name)) for name in subfolders(spark, root))
+    return [path for path in found if path]
 
 
 def _read(spark: SparkSession, paths: list[str], schema: str) -> DataFrame:
@@ -61,32 +55,30 @@ def _write(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.parquet(new_attempt(os.path.join(root, f"batch_id={batch_id}")))
 
 
-_LINES = "file_name string, line_no bigint, line string"
+def _left_by(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
+    """The lines that batch `batch_id` stored under `root`; none before the first batch."""
+    path = latest_attempt(spark, os.path.join(root, f"batch_id={batch_id}"))
+    return _read(spark, [path] if path else [], "file_name string, line_no bigint, line string")
 
 
-def _process(out: str):
+def ingest_batch(out: str):
+    """A function that ingests one micro-batch of lines, given with its id, into the folder `out`."""
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         lines = batch.select("file_name", "line_no", "line")
-        hdr_root = os.path.join(out, "headers")
-        _write(lines.where(F.col("line_no") == 1), hdr_root, batch_id)
-        known = _read(spark, _batches(spark, hdr_root, before=batch_id + 1), _LINES)
-
-        waiting = lines.where(F.col("line_no") > 1)
-        prev_root = os.path.join(out, "pending", f"batch_id={batch_id - 1}")
-        last = latest_attempt(spark, prev_root) if batch_id > 0 else None
-        prev = [last] if last else []
-        if prev:
-            waiting = waiting.unionByName(_read(spark, prev, _LINES))
-        waiting = waiting.persist()
-
-        positions = exports.header_positions(known)
-        joined = exports._with_header(waiting, positions, how="left")
+        headers, pending = os.path.join(out, "headers"), os.path.join(out, "pending")
+        known = _left_by(spark, headers, batch_id - 1).unionByName(lines.where(F.col("line_no") == 1))
+        _write(known.dropDuplicates(["file_name"]), headers, batch_id)
+        waiting = _left_by(spark, pending, batch_id - 1).unionByName(lines.where(F.col("line_no") > 1)).persist()
+
+        positions = exports.header_positions(_left_by(spark, headers, batch_id))
+        joined = exports.with_header(waiting, positions, how="left")
         resolved = joined.where(F.col("expected").isNotNull())
         _write(exports.typed_rows(resolved), os.path.join(out, "rows"), batch_id)
         _write(exports.rejected_rows(resolved), os.path.join(out, "quarantine"), batch_id)
         still = waiting.join(positions.select("file_name"), "file_name", "left_anti")
-        _write(still, os.path.join(out, "pending"), batch_id)
+        _write(still, pending, batch_id)
         waiting.unpersist()
 
     return handle
@@ -102,7 +94,7 @@ def export_ingest(
     stream = reader.parquet(source)
     return (
         stream.writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(_process(out))
+        .foreachBatch(ingest_batch(out))
         .trigger(availableNow=True)
         .start()
     )

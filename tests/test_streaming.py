@@ -60,6 +60,43 @@ def test_export_lines_before_their_header(spark, small_folder, scratch):
     assert export_stream.quarantined(spark, out).exceptAll(exports.quarantine_lines(lines)).count() == 0
 
 
+def test_totals_and_counts_go_on_after_a_restart(spark, small_folder, scratch):
+    raw = read_snapshots(spark, os.path.join(small_folder, "ad_performance.parquet"))
+    landing = os.path.join(scratch, "landing")
+    (days, days_ck), (counts, counts_ck) = stream.folders(scratch, "days"), stream.folders(scratch, "counts")
+    for part in ("row_id % 2 = 0", "row_id % 2 = 1"):
+        _deliver(raw.where(part), landing)
+        for _ in range(2):  # the second run finds nothing new
+            stream.run_to_end(stream.daily_totals(spark, landing, days, days_ck))
+            stream.run_to_end(stream.quality_counts(spark, landing, counts, counts_ck))
+    assert stream.read_latest(spark, counts).collect() == cleaning.quality_counts(raw).collect()
+    want = cleaning.enrich(raw).where("date IS NOT NULL").groupBy("date").count()
+    assert stream.read_latest(spark, days).select("date", "rows").exceptAll(want).count() == 0
+    assert stream.read_latest(spark, days).count() == want.count()
+
+
+def test_export_ingest_after_a_restart_and_with_a_repeated_batch(spark, scratch):
+    header = ",".join(exports.REQUIRED_EXPORT_COLUMNS)
+    width = len(exports.REQUIRED_EXPORT_COLUMNS)
+    # Made-up lines: file b's header comes last, a's header twice, and c has none.
+    good, bad = "," * (width - 1), ","
+    batches = [
+        [("a", 1, header), ("a", 2, good), ("b", 2, good), ("c", 2, good)],
+        [("a", 1, header), ("a", 3, bad), ("a", 4, good), ("b", 3, bad)],
+        [("b", 1, header), ("b", 4, good)],
+    ]
+    landing = os.path.join(scratch, "landing")
+    out, ck = stream.folders(scratch, "exports")
+    for rows in batches:
+        _deliver(spark.createDataFrame(rows, export_stream.LINE_SCHEMA).coalesce(1), landing)
+        stream.run_to_end(export_stream.export_ingest(spark, landing, out, ck))
+    # A batch that failed after writing runs again under the same id.
+    export_stream.ingest_batch(out)(spark.createDataFrame(batches[-1], export_stream.LINE_SCHEMA), 2)
+    found = lambda df: sorted((r.file_name, r.line_no) for r in df.collect())
+    assert found(export_stream.ingested_rows(spark, out)) == [("a", 2), ("a", 4), ("b", 2), ("b", 4)]
+    assert found(export_stream.quarantined(spark, out)) == [("a", 3), ("b", 3)]
+
+
 @pytest.fixture(scope="module")
 def saved_model(spark, small_folder, tmp_path_factory):
     ws = Workspace(spark, small_folder)
