@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from bidscope.config import LABELS
 from bidscope.operators import model, splitting
 from bidscope.operators.backtest import backtest
+from bidscope.plans import queries
 from bidscope.plans.workspace import Workspace
+from tests.compare import diff_rows
 
 
 @pytest.fixture(scope="module")
@@ -64,3 +66,36 @@ def test_backtest_fits_each_quarter_on_earlier_rows(spark):
     assert [r[1:3] for r in got] == [(20, 20), (40, 20)]
     # Only one value was known before the second quarter; 1.5 is the mean before the third.
     assert got[0][3:] == (1.0, None, 1.0) and got[1][5] == 3.5
+
+
+@pytest.fixture
+def one_tree(monkeypatch):
+    monkeypatch.setattr(queries, "ANALYSIS_TREES", 1)
+
+
+def test_every_valid_and_test_row_gets_a_prediction(spark, small_folder, one_tree):
+    got = queries.predict_vpc(spark, small_folder)
+    want = queries.chronological_split(spark, small_folder).where("split != 'train'")
+    assert got.where("value_per_click_pred IS NULL").count() == 0
+    keys = sorted(map(tuple, got.select("row_id", "split").collect()))
+    assert keys == sorted(map(tuple, want.select("row_id", "split").collect()))
+
+
+def test_model_without_target_inputs_is_judged_on_the_same_rows(spark, small_folder, one_tree, monkeypatch):
+    seen = []
+    fit = model.fit_vpc_model
+    monkeypatch.setattr(model, "fit_vpc_model", lambda features, params: seen.append(fit(features, params)) or seen[-1])
+    blind = queries.fit_vpc_model_without_target_inputs(spark, small_folder).first()
+    full = queries.fit_vpc_model(spark, small_folder).first()
+    same = lambda r: (r.train_rows, r.valid_rows, pytest.approx(r.baseline_mae))
+    assert same(blind) == (full.train_rows, full.valid_rows, full.baseline_mae)
+    hidden = {"revenue", "clicks", "ctr_calc", "cpc_calc", "cvr_calc"}
+    assert set(seen[1].numeric) - set(seen[0].numeric) == hidden
+
+
+def test_the_baseline_does_not_depend_on_where_bids_come_from(spark, small_folder, one_tree):
+    columns = ["date", "cost", "rev", "conv", "roas", "cost_roll", "rev_roll", "conv_roll", "roas_roll", "rev_cum"]
+    got = queries.compare_model_reports(spark, small_folder)
+    want = queries.compare_scenario_reports(spark, small_folder)
+    assert got.columns == want.columns
+    assert diff_rows([tuple(r) for r in got.select(columns).collect()], [tuple(r) for r in want.select(columns).collect()], ordered=True) == []

@@ -73,3 +73,22 @@ def test_train_bounds_ignore_later_rows(spark, small_folder):
     for r in queries.clip_bounds_train_only(spark, small_folder).collect():
         values = rows[r.column].dropna()
         assert (r.lo, r.hi) == pytest.approx((values.quantile(0.01), values.quantile(0.99)))
+
+
+def test_audit_counts_and_sums_up_every_column(spark):
+    rows = [(1, "a", 2.0), (2, None, None), (3, "", 4.0)]
+    df = spark.createDataFrame(rows, "row_id long, market string, cost double").withColumn("date", F.lit(None).cast("date"))
+    got = [tuple(r) for r in snapshots.audit(df).collect()]
+    assert got == [
+        ("row_id", "bigint", 0, 3, 1.0, 3.0, 2.0, 1.0),
+        ("market", "string", 1, 2, None, None, None, None),
+        ("cost", "double", 1, 2, 2.0, 4.0, 3.0, pytest.approx(2**0.5)),
+        ("date", "date", 3, 0, None, None, None, None),
+    ]
+
+
+def test_approximate_bounds_are_near_the_exact_ones(spark, small_folder):
+    rows = Workspace(spark, small_folder).enriched.toPandas()
+    for r in queries.clip_bounds_approx(spark, small_folder).collect():
+        exact = rows[r.column].dropna().quantile
+        assert exact(0.009) <= r.lo <= exact(0.011) and exact(0.989) <= r.hi <= exact(0.991)
