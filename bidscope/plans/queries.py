@@ -305,7 +305,8 @@ def segment_lift_by_product_category(spark: SparkSession, folder: str) -> DataFr
     """Baseline against projected revenue by product category."""
     ws = Workspace(spark, folder)
     aligned = reports.align_baseline(ws.split, ws.recs, extra=("product_category",))
-    return reports.segment_lift(aligned, ws.projection, "product_category")
+    projected = projection.project_outcomes(ws.recs, ws.scenario, extra=("product_category",))
+    return reports.segment_lift(aligned, projected, "product_category")
 
 
 def clip_bounds_train_only(spark: SparkSession, folder: str) -> DataFrame:

@@ -411,6 +411,26 @@ FROM g WHERE rev_lift > 0 ORDER BY rank LIMIT 15""",
 SEGMENT_LIFT_MARKET_SQL = _segment_lift("market")
 SEGMENT_LIFT_CHANNEL_SQL = _segment_lift("channel")
 SEGMENT_LIFT_DEVICE_SQL = _segment_lift("device")
+SEGMENT_LIFT_BY_PRODUCT_CATEGORY_SQL = _with(
+    _TO_PROJ + [ALIGNED],
+    f"""SELECT b.product_category, b.rev, p.rev_pred, p.rev_pred - b.rev AS lift_abs,
+  1e2 * {_fdiv('(p.rev_pred - b.rev)', 'b.rev')} AS lift_pct
+FROM (SELECT s.product_category, sum(a.revenue) AS rev FROM aligned a JOIN split s ON s.row_id = a.row_id GROUP BY s.product_category) b
+JOIN (SELECT s.product_category, sum(j.rev_pred) AS rev_pred FROM proj j JOIN split s ON s.row_id = j.row_id GROUP BY s.product_category) p
+  ON b.product_category = p.product_category
+ORDER BY lift_pct DESC, b.product_category""",
+)
+KPI_SUMMARY_BY_EXPERIMENT_GROUP_SQL = _with(
+    _TO_DAILY,
+    f"""{_KPI.replace("SELECT", "SELECT experiment_group,", 1)}
+FROM (
+  SELECT row_id, date, cost, revenue AS rev, conversions AS conv, NULL AS cost_pred, NULL AS rev_pred, NULL AS conv_pred FROM aligned
+  UNION ALL SELECT row_id, date, NULL, NULL, NULL, cost_pred, rev_pred, conv_pred FROM proj
+) x JOIN (SELECT row_id, experiment_group FROM split WHERE experiment_group IS NOT NULL) g ON g.row_id = x.row_id
+WHERE date IN (SELECT date FROM daily) GROUP BY experiment_group""",
+)
+REMOVE_REDELIVERIES_SQL = """SELECT min(row_id) AS row_id, COLUMNS(* EXCLUDE (row_id)), count(*) AS deliveries
+FROM ad_performance GROUP BY ALL"""
 SEGMENT_LIFT_BY_SCENARIO_SQL = _with(
     _TO_PROJ + [ALIGNED],
     f"""SELECT p.scenario, b.market, b.rev, p.rev_pred, p.rev_pred - b.rev AS lift_abs,
@@ -474,4 +494,7 @@ ORACLE_SQL = {
     "segment_lift_channel": SEGMENT_LIFT_CHANNEL_SQL,
     "segment_lift_device": SEGMENT_LIFT_DEVICE_SQL,
     "segment_lift_by_scenario": SEGMENT_LIFT_BY_SCENARIO_SQL,
+    "segment_lift_by_product_category": SEGMENT_LIFT_BY_PRODUCT_CATEGORY_SQL,
+    "kpi_summary_by_experiment_group": KPI_SUMMARY_BY_EXPERIMENT_GROUP_SQL,
+    "remove_redeliveries": REMOVE_REDELIVERIES_SQL,
 }

@@ -18,6 +18,7 @@ ORDERED = {
     "segment_lift_channel",
     "segment_lift_device",
     "segment_lift_by_scenario",
+    "segment_lift_by_product_category",
 }
 
 
