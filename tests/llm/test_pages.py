@@ -70,6 +70,19 @@ def test_neighbours_remove_template_lines(spark):
     assert main_text.main_texts(pages.limit(0), F.col("page_id")).count() == 0
 
 
+def test_pages_of_much_furniture_and_runs_of_copies_lose_it():
+    menu, foot = [f"Menu entry {k}" for k in range(30)], [f"Footer link {k}" for k in range(10)]
+    own = lambda name: [f"{name} paragraph {k} tells of {name} and its {name} things" for k in range(5)]
+    page = lambda name, *more: [*menu, *own(name), *more, *foot]
+    names = ["ant", "bee", "bee", "bee", "bee", "cat"]
+    site = [(i, page(name), False) for i, name in enumerate(names)]
+    site += [(6, page("cat", "Seen 7 times"), False), (7, [*menu, *foot], False), (8, ["Marked"], True), (9, page("dog"), False)]
+    got = dict(main_text.without_furniture(site))
+    assert all(got[i] == own(name) for i, name in enumerate(names))
+    assert got[6] == [*own("cat"), "Seen 7 times"] and got[7] == [] and got[8] == ["Marked"] and got[9] == own("dog")
+    assert dict(main_text.without_furniture([(1, page("ant"), False), (2, page("ant"), False)])) == {1: page("ant"), 2: page("ant")}
+
+
 # --- archives
 
 
