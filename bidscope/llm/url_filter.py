@@ -2,8 +2,8 @@
 
 URLs of a host are generalised to templates, in which segments that vary become
 wildcards. Templates with the same parent whose labels don't differ
-statistically are judged together. A template is blocked when most of its URLs
-are labelled bad, with a prior that protects templates with few URLs.
+statistically are judged together. A template is blocked when most of its
+labelled URLs are bad, with a prior that protects templates with few labels.
 """
 
 from __future__ import annotations
@@ -73,42 +73,49 @@ def path_templates(shapes: DataFrame) -> DataFrame:
     return rows.drop("parts")
 
 
-def judged_templates(shapes: DataFrame) -> DataFrame:
+def judged_templates(shapes: DataFrame, labelled: str = "urls") -> DataFrame:
     """The purity of each shape's template, from rows (host, shape, urls, bad): host, shape, template, purity.
 
+    `labelled` names the column that counts the URLs with a label, good or bad.
+
     Templates under one parent that don't differ significantly from all of them
-    together take the share of bad URLs of those together.
+    together take the share of bad URLs of those together. Templates without
+    labelled URLs have the purity of the prior.
     """
     rows = path_templates(shapes)
-    templates = rows.groupBy("host", "parent", "template").agg(F.sum("urls").alias("n"), F.sum("bad").alias("b"))
+    templates = rows.groupBy("host", "parent", "template").agg(F.sum(labelled).alias("n"), F.sum("bad").alias("b"))
     # A parent has few templates, since rare segments share a wildcard.
     siblings = Window.partitionBy("host", "parent")
     templates = templates.withColumn("all_n", F.sum("n").over(siblings)).withColumn("all_b", F.sum("b").over(siblings))
-    share = F.col("all_b") / F.col("all_n")
-    error = F.sqrt(share * (1 - share) / F.col("n"))
-    alike = F.abs(F.col("b") / F.col("n") - share) <= MERGE_ERRORS * error
+    share = F.try_divide("all_b", "all_n")
+    error = F.sqrt(F.try_divide(share * (1 - share), F.col("n")))
+    # Null, and so not alike, for templates without labels.
+    alike = F.abs(F.try_divide("b", "n") - share) <= MERGE_ERRORS * error
     n, b = (F.when(alike, F.col(f"all_{c}")).otherwise(F.col(c)) for c in "nb")
     purity = ((b + PRIOR_BAD * PRIOR_URLS) / (n + PRIOR_URLS)).alias("purity")
     return rows.join(templates.select("host", "parent", "template", purity), ["host", "parent", "template"]).select("host", "shape", "template", "purity")
 
 
-def judged_urls(urls: DataFrame, rules: dict[str, str], row: Column, url: str = "url") -> DataFrame:
+def judged_urls(urls: DataFrame, rules: dict[str, str], row: Column, url: str = "url", label: str | None = None) -> DataFrame:
     """The verdict on every URL: row, host, path, rule, verdict, template and purity.
 
     `rules` maps a host with a path prefix, such as `example.org/fr/`, to
-    `block` or `allow`. URLs that a rule blocks are the bad examples that
-    templates are judged by; URLs without a rule get their template's verdict.
+    `block` or `allow`. `label` names a column that is true for bad URLs, false
+    for good ones and null for others; URLs without a label have their rule's
+    verdict as label. Templates are judged by labelled URLs only, and URLs
+    without a rule get their template's verdict.
 
     A null URL, or one without `://`, has an empty host and path; such URLs share
     one template. Repeated rows count as often as they occur. Other columns are
     ignored.
     """
     host, path = split_url(F.col(url))
-    rows = urls.select(row.alias("row"), host.alias("host"), path.alias("path"))
+    given = F.col(label) if label else F.lit(None)
+    rows = urls.select(row.alias("row"), host.alias("host"), path.alias("path"), given.cast("boolean").alias("label"))
     rule, verdict = matching_rule(F.col("host"), F.col("path"), rules)
     rows = rows.withColumn("rule", rule).withColumn("verdict", verdict).withColumn("shape", path_shape(F.col("path")))
-    bad = F.coalesce((F.col("verdict") == "block").cast("long"), F.lit(0))
-    shapes = rows.groupBy("host", "shape").agg(F.count(F.lit(1)).alias("urls"), F.sum(bad).alias("bad"))
-    known = judged_templates(shapes)
+    bad = F.coalesce("label", F.col("verdict") == "block")
+    shapes = rows.groupBy("host", "shape").agg(F.count(F.lit(1)).alias("urls"), F.count(bad).alias("labelled"), F.count_if(F.coalesce(bad, F.lit(False))).alias("bad"))
+    known = judged_templates(shapes, "labelled")
     own = F.when(F.col("purity") >= MIN_PURITY, F.lit("block")).otherwise("allow")
     return rows.join(known, ["host", "shape"]).select("row", "host", "path", "rule", F.coalesce("verdict", own).alias("verdict"), "template", "purity")

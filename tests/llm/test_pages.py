@@ -39,6 +39,15 @@ def test_templates_generalise_and_block_by_purity(spark):
     assert {r.template: r.purity >= url_filter.MIN_PURITY for r in got} == {"/shop/*": True, "/news/*": False}
 
 
+def test_only_labelled_urls_count_in_purity(spark):
+    # Made up for the test: hosts and labels.
+    rows = [(f"http://bad.org/win/{chr(97 + i % 26)}{chr(97 + i // 26)}", True if i < 50 else None) for i in range(400)]
+    rows += [(f"http://bad.org/help/{chr(97 + i)}", False if i < 20 else None) for i in range(26)] + [("http://other.org/win/x", None)]
+    urls = spark.createDataFrame(rows, "url string, spam boolean")
+    got = {r.row: r.verdict for r in url_filter.judged_urls(urls, RULES, F.col("url"), label="spam").collect()}
+    assert got == {u: "block" if "bad.org/win" in u else "allow" for u, _ in rows}
+
+
 # --- main text
 
 
