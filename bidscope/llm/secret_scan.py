@@ -28,7 +28,13 @@ RULES = (
     ("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     ("access", r"AKIA[A-Z0-9]+", 0, 20),
     ("hex", r"[0-9a-f]{24,}", 0, 24),
-    ("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]+-----END [A-Z ]*PRIVATE KEY-----", 0, 0),
+    # Header lines may come first, and line breaks may be escaped, as in JSON.
+    (
+        "private_key",
+        r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:(?:[\r\n]|\\+[rn])+[ \t]*[A-Za-z][A-Za-z0-9-]*:[^\r\n\\]*)*(?:[A-Za-z0-9+/=\s]|\\+[rnt/])+-----END [A-Z ]*PRIVATE KEY-----",
+        0,
+        0,
+    ),
     ("web_token", r"eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}", 0, 0),
     ("platform_token", r"(?:gh[pousr]_[A-Za-z0-9]{36,}|xox[abprs]-[A-Za-z0-9-]{10,}|glpat-[A-Za-z0-9_-]{20,})", 0, 0),
 )
