@@ -62,9 +62,15 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents as tokens, packed into sequences: doc_id, piece, start, length, sequence_id, offset."""
+    """The documents as tokens, packed into sequences: doc_id, piece, start, length, ids, sequence_id, offset.
+
+    The `ids` of a sequence's pieces, by `offset`, are its tokens. Only keys and
+    lengths are packed, and the places are joined to the stored tokens.
+    """
     pieces = packing.tokenized(docs.select("doc_id", "text"), os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
-    return packing.packed(pieces.drop("ids"))
+    pieces = stored(pieces.withColumn("key", F.monotonically_increasing_id()), "tokens")
+    places = packing.packed(pieces.select("key", "length")).select("key", "sequence_id", "offset")
+    return pieces.join(places, "key").drop("key")
 
 
 STAGES = [
