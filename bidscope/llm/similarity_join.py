@@ -140,7 +140,7 @@ def _verifier(n: int, threshold: float):
 
 
 def similar_documents(
-    docs: DataFrame, doc: str = "doc_id", text: str = "text", threshold: float = THRESHOLD, words: int = WORDS, recall: float = RECALL
+    docs: DataFrame, doc: str = "doc_id", text: str = "text", threshold: float = THRESHOLD, words: int = WORDS, recall: float = RECALL, keys: bool = False
 ) -> DataFrame:
     """One row per row of `docs`: its id, `class_id`, `copy_id` and `n_links`.
 
@@ -151,7 +151,9 @@ def similar_documents(
 
     A null text counts as empty. Texts without words are similar to nothing:
     both ids are their own. Repeated rows are copies of each other. Rows with a
-    null id take part, and a class of such rows only has a null id. Other
+    null id take part, and a class of such rows only has a null id. With `keys`,
+    `text_key` (xxhash64 of the text) tells rows with the same id apart, and
+    `class_key` classes without ids; it is null for texts without words. Other
     columns are ignored. A group of m different similar texts costs
     m * m / BLOCK_ROWS row copies and no row per pair.
     """
@@ -197,16 +199,17 @@ def similar_documents(
     rooted = sets.join(links, "set_id", "left").join(classes, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     lowest = rooted.groupBy("root").agg(F.min("copy_id").alias("class_id"))
     known = rooted.join(lowest, "root").select(
-        "set_id", "class_id", "copy_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
+        "set_id", "root", "class_id", "copy_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
     )
     alone = F.col("set_id").isNull()
     return (
-        signed.select("doc", "set_id")
+        signed.select("doc", "text_key", "set_id")
         .join(known, "set_id", "left")
         .select(
             F.col("doc").alias(doc),
             F.when(alone, F.col("doc")).otherwise(F.col("class_id")).alias("class_id"),
             F.when(alone, F.col("doc")).otherwise(F.col("copy_id")).alias("copy_id"),
             F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
+            *([F.col("text_key"), F.col("root").alias("class_key")] if keys else []),
         )
     )

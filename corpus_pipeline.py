@@ -39,13 +39,18 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """Keeps one document of each class of copies and near copies: that with the smallest id.
 
     Of rows with the same id and text one stays. Documents without words have no
-    copies; they stay, as do documents with a null id, unless they are copies
-    of one that has an id.
+    copies; they stay. A document with a null id stays only if no copy has an id
+    and no other copy without one was chosen.
     """
-    classes = similarity_join.similar_documents(docs.select("doc_id", "text"))
-    first = classes.where(F.col("doc_id").eqNullSafe(F.col("class_id"))).select(F.col("doc_id").alias("id_")).distinct()
-    rows = docs.select(F.struct("*").alias("row")).join(first, F.col("row.doc_id").eqNullSafe(F.col("id_")), "left_semi")
-    return rows.withColumn("id_", F.col("row.doc_id")).withColumn("text_", F.xxhash64("row.text")).dropDuplicates(["id_", "text_"]).select("row.*")
+    rows = similarity_join.similar_documents(docs.select("doc_id", "text"), keys=True)
+    rows = stored(rows.select("doc_id", "text_key", "class_key"), "classes")
+    order = F.struct(F.col("doc_id").isNull(), F.col("doc_id").alias("doc_id"), F.col("text_key").alias("text_key"))
+    first = rows.where("class_key IS NOT NULL").groupBy("class_key").agg(F.min(order).alias("first")).select("first.doc_id", "first.text_key")
+    kept = first.unionByName(rows.where("class_key IS NULL").select("doc_id", "text_key").distinct())
+    kept = kept.select(F.col("doc_id").alias("id_"), F.col("text_key").alias("key_"))
+    key = F.xxhash64(F.coalesce("row.text", F.lit("")))
+    found = docs.select(F.struct("*").alias("row")).join(kept, F.col("row.doc_id").eqNullSafe(F.col("id_")) & (key == F.col("key_")), "left_semi")
+    return found.withColumn("id_", F.col("row.doc_id")).withColumn("text_", F.xxhash64("row.text")).dropDuplicates(["id_", "text_"]).select("row.*")
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

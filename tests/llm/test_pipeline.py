@@ -19,3 +19,11 @@ def test_packed_sequences_hold_the_tokens(spark):
         assert b"".join(word[n] for n in ids[:-1]).decode() == (texts[doc] or "") and ids[-1] == 0
     assert (rows.doc_id == 1).sum() == 2 and (rows.ids.map(len) == 4 * rows.length).all()
     assert not rows.duplicated(["sequence_id", "offset"]).any()
+
+
+def test_one_of_each_class_stays_also_without_ids(spark):
+    near = lambda name: [" ".join(f"{name}{k}" for k in range(80)) + end for end in ("", " end", " other")]
+    rows = [(None, t) for t in near("a") + near("b")] + [(5, near("c")[0]), (None, near("c")[1]), (7, near("c")[2]), (None, None), (8, "")]
+    docs = spark.createDataFrame(rows + rows[:1], "doc_id long, text string")
+    got = [(r.doc_id, (r.text or "")[:1]) for r in corpus_pipeline.keep_one_of_each(spark, docs, "").collect()]
+    assert sorted(got, key=str) == sorted([(None, "a"), (None, "b"), (5, "c"), (None, ""), (8, "")], key=str)
