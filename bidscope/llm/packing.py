@@ -10,73 +10,30 @@ sequences.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from bidscope.llm.hashing import text_bytes, text_slices
+from bidscope.llm.hashing import text_slices
 from bidscope.llm.tables import stored
+from bidscope.llm.tokens import ByteTokenizer
 
 SIZE = 2048
 #: Documents packed in one task.
 PART_ROWS = 50_000
-#: The vocabulary's rule for splitting text before pairs of bytes are merged.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def byte_vocabulary(path: str) -> dict[bytes, int]:
-    """The byte strings of a byte-level BPE vocabulary file and their ids, without special tokens.
-
-    Such files write each byte as a visible character: itself, or the next one
-    from U+0100 for bytes that are white space or have no glyph.
-    """
-    with open(path, encoding="utf-8") as f:
-        model = json.load(f)
-    visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
-    hidden = [b for b in range(256) if b not in visible]
-    byte = {chr(b): b for b in visible} | {chr(256 + k): b for k, b in enumerate(hidden)}
-    special = {t["content"] for t in model.get("added_tokens", [])}
-    return {bytes(byte[c] for c in token): n for token, n in model["model"]["vocab"].items() if token not in special}
-
-
-def chunk_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Places where texts can be cut without changing their tokens.
-
-    The vocabulary's rule always starts a new piece at a space before a
-    character that is no white space. Some letters outside ASCII share a first
-    byte with white space; before those no cut is made.
-    """
-    inner = np.flatnonzero((data[:-1] == 32) & (data[1:] > 32) & ~np.isin(data[1:], [0xC2, 0xE1, 0xE2, 0xE3]))
-    return np.union1d(inner, offsets[:-1][offsets[:-1] < offsets[1:]])
-
-
-def _tokenizer(vocabulary: dict[bytes, int], end: int, size: int):
+def _tokenizer(model: str, end: int, size: int):
     """A function for mapInArrow: (doc, text) to pieces of at most `size` tokens."""
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=vocabulary, special_tokens={})
+        tokenizer = ByteTokenizer(model)
         for batch in text_slices(batches, "text", 6 << 20):
-            data, offsets = text_bytes(batch.column("text"))
-            starts = chunk_starts(data, offsets)
-            bounds = pa.py_buffer(np.append(starts, len(data)).astype(np.int64))
-            chunks = pa.Array.from_buffers(pa.large_string(), len(starts), [None, bounds, pa.py_buffer(data)]).dictionary_encode()
-            # Each distinct chunk is encoded once.
-            known = [encoding.encode_ordinary(c) for c in chunks.dictionary.to_pylist()]
-            sizes = np.fromiter(map(len, known), np.int64, len(known))
-            flat = np.fromiter((t for c in known for t in c), np.uint32, int(sizes.sum()))
-            used = chunks.indices.to_numpy()
-            n = sizes[used]
-            ends = np.cumsum(n)
-            ids = flat[np.arange(int(n.sum())) + np.repeat((np.cumsum(sizes) - sizes)[used] - (ends - n), n)]
-            edge = np.concatenate([[0], ends])[np.searchsorted(starts, offsets)]
-
+            ids, edge = tokenizer.column(batch.column("text"))
             rows, piece, at, length, held = [], [], [], [], []
             for row, (a, b) in enumerate(zip(edge[:-1].tolist(), edge[1:].tolist())):
                 own = np.append(ids[a:b], np.uint32(end))
@@ -104,12 +61,14 @@ def tokenized(docs: DataFrame, vocabulary: str, doc: str = "doc_id", text: str =
     with the token `end`. One longer than `size` tokens is cut into pieces of that size, of
     which the first may be shorter. `ids` holds little-endian 32-bit numbers.
 
-    A null text counts as empty, and has the one token `end`. Strings that look
-    like special tokens are ordinary text. Repeated rows and null ids are kept.
+    A null text counts as empty, and has the one token `end`. The strings of
+    special tokens get the ids of these. Repeated rows and null ids are kept.
     """
+    with open(vocabulary, encoding="utf-8") as file:
+        model = file.read()
     kind = docs.schema[doc].dataType.simpleString()
     given = docs.select(F.col(doc).alias("doc"), F.coalesce(text, F.lit("")).alias("text"))
-    pieces = given.mapInArrow(_tokenizer(byte_vocabulary(vocabulary), end, size), f"doc {kind}, piece int, start long, length long, ids binary")
+    pieces = given.mapInArrow(_tokenizer(model, end, size), f"doc {kind}, piece int, start long, length long, ids binary")
     return pieces.withColumnRenamed("doc", doc)
 
 

@@ -11,14 +11,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidscope.llm import decontamination, licences, main_text, packing, quality, secret_scan, similarity_join, url_filter, warc
+from bidscope.llm import balanced_packing, decontamination, licences, main_text, packing, quality, secret_scan, similarity_join
+from bidscope.llm import token_alignment, url_filter, vector_codes, warc
 from bidscope.llm.tables import stored, table
 from bidscope.session import checkpoint_root
 
 #: Hosts and path prefixes that are judged by hand.
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
-#: The vocabulary file in the folder that TOKENIZER_DIR names.
+#: Vocabulary files in the folder that TOKENIZER_DIR names.
 VOCABULARY = "byte_bpe_50k.json"
+PIECES = "piece_bpe_32k.model"
 #: Kinds of secrets whose spans are counted and hashed.
 BASE_KINDS = ("assign", "access", "hex")
 
@@ -83,3 +85,21 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def licensed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents with a licence notice, and the licences that they name."""
     return licences.licence_notices(table(spark, folder, "documents"))
+
+
+def aligned_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers align in every document, and how common their links are in the corpus."""
+    models = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in (VOCABULARY, PIECES))
+    return token_alignment.aligned_tokens(table(spark, folder, "documents"), *models)
+
+
+def balanced_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as tokens, dealt to sequences of 1,024 that cost about the same to train on."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
+    pieces = balanced_packing.balanced_sequences(table(spark, folder, "documents"), path)
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """All embeddings compressed to sixteen bytes, with the error that this makes."""
+    return vector_codes.vector_codes(table(spark, folder, "embeddings"))

@@ -5,14 +5,15 @@ import os
 import numpy as np
 
 import corpus_pipeline
-from bidscope.llm import packing
+from bidscope.llm.tokens import byte_vocabulary
 
 
 def test_packed_sequences_hold_the_tokens(spark):
     texts = {1: "one text", 2: "two " * 3000, 3: None, 4: "another, longer text"}
     docs = spark.createDataFrame([*texts.items(), (1, "one text")], "doc_id long, text string")
     rows = corpus_pipeline.pack_sequences(spark, docs, "").toPandas()
-    vocabulary = packing.byte_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        vocabulary = byte_vocabulary(file.read())
     word = {n: token for token, n in vocabulary.items()}
     for doc, pieces in rows[rows.doc_id > 1].sort_values("piece").groupby("doc_id"):
         ids = np.frombuffer(b"".join(map(bytes, pieces.ids)), "<u4").tolist()
