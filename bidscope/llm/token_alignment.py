@@ -42,7 +42,7 @@ RUNS = 400
 #: Pairs in a frame, the part of a run that is unpacked at a time.
 FRAME = 65_536
 #: Characters of text that make a set of runs.
-SLICE = 8 << 20
+SLICE = 4 << 20
 #: White space in the second vocabulary's pieces.
 SPACE = "▁"
 
