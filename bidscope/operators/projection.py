@@ -145,5 +145,5 @@ def bid_buckets(increases: DataFrame, edges=BUCKET_EDGES, labels=BUCKET_LABELS)
 
 def bid_revenue_points(deltas: DataFrame, key: str = "row_id") -> DataFrame:
     """The scatter of bid change (in percent) against revenue change."""
-    return deltas.select(key, (F.lit(1e2) * F.col("bid_change_pct")).alias("bid_change_pct_x100"), "rev_change_abs")
+    return deltas.select(key, (F.lit(100.0) * F.col("bid_change_pct")).alias("bid_change_pct_x100"), "rev_change_abs")
 

@@ -145,7 +145,7 @@ def _with_ratios(agg: DataFrame, by: Sequence[str]) -> DataFrame:
         floored_div("rev_base", "cost_base").alias("roas_base"),
         floored_div("rev_rec", "cost_rec").alias("roas_rec"),
         lift.alias("rev_lift_abs"),
-        (F.lit(1e2) * floored_div(lift, "rev_base")).alias("rev_lift_pct"),
+        (F.lit(100.0) * floored_div(lift, "rev_base")).alias("rev_lift_pct"),
     )
 
 
@@ -231,7 +231,7 @@ def bid_response(increases: DataFrame, by: Sequence[str] = ("market", "channel")
     for c in by:
         keyed = keyed.where(F.col(c).isNotNull())
     agg = keyed.groupBy(*by).agg(
-        (F.lit(1e2) * F.avg("bid_change_pct")).alias("avg_bid_change_pct"),
+        (F.lit(100.0) * F.avg("bid_change_pct")).alias("avg_bid_change_pct"),
         F.avg("rev_change_abs").alias("avg_rev_lift"),
         F.count(F.lit(1)).alias("rows"),
     )
@@ -264,7 +264,7 @@ def segment_lift(aligned: DataFrame, proj: DataFrame, by: str, scenario: bool =
         "rev",
         "rev_pred",
         lift.alias("lift_abs"),
-        (F.lit(1e2) * floored_div(lift, "rev")).alias("lift_pct"),
+        (F.lit(100.0) * floored_div(lift, "rev")).alias("lift_pct"),
     )
     order = ([F.col("scenario").asc()] if scenario else []) + [F.col("lift_pct").desc(), F.col(by).asc()]
     return out.orderBy(*order)

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from bidscope.config import CLIP_COLUMNS, SEASON_FLAGS
 from bidscope.functions.calendar import add_calendar, add_season_flags, label_seasons
-from bidscope.operators import backtest, bidding, budget, cleaning, encoding, experiment, model, projection, reports, splitting, standin
+from bidscope.operators import backtest, bid_periods, bidding, budget, cleaning, drift, elasticity, encoding, experiment, model
+from bidscope.operators import projection, reach, reports, splitting, standin, uncertainty, unusual
 from bidscope.operators.ranking import global_positions
 from bidscope.plans import stages
 from bidscope.plans.workspace import Workspace
@@ -322,6 +323,52 @@ def remove_redeliveries(spark: SparkSession, folder: str) -> DataFrame:
     return once.select("row_id", *columns, "deliveries")
 
 
+def _delivered_once(ws: Workspace) -> DataFrame:
+    """The raw rows without re-deliveries."""
+    columns = list(snapshots.SNAPSHOT_COLUMNS)
+    return ws.raw.groupBy(*columns).agg(F.min("row_id").alias("row_id")).select("row_id", *columns)
+
+
+def measured_elasticity(spark: SparkSession, folder: str) -> DataFrame:
+    """How clicks really followed bids in each market, channel and device, to check what the scenarios assume."""
+    return elasticity.measured_elasticity(cleaning.enrich(_delivered_once(Workspace(spark, folder))))
+
+
+def bid_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The periods in which each ad's bid stayed the same, with what the ad cost and earned in them."""
+    return bid_periods.bid_history(cleaning.repair_clicks(_delivered_once(Workspace(spark, folder))))
+
+
+def bids_in_force(spark: SparkSession, folder: str) -> DataFrame:
+    """Each snapshot's actual bid beside the recommended one then in force, to see whether recommendations were followed."""
+    return bid_periods.bids_in_force(Workspace(spark, folder).recs)
+
+
+def unusual_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Days on which a segment's cost, revenue or conversions were far from usual, or on which it fell silent."""
+    # The days are read twice: for the latest one, and for the comparison.
+    path = run_folder(spark, "segment-days")
+    snapshots.write_table(unusual.segment_days(cleaning.enrich(_delivered_once(Workspace(spark, folder)))), path)
+    return unusual.unusual_days(snapshots.read_raw(spark, path))
+
+
+def market_lift_interval(spark: SparkSession, folder: str) -> DataFrame:
+    """The projected revenue lift of each market with a 95% interval, to tell real differences from chance."""
+    return uncertainty.lift_interval(Workspace(spark, folder).projection)
+
+
+def active_ads_28_days(spark: SparkSession, folder: str) -> DataFrame:
+    """The different ads that ran in each market in the 28 days up to every date, from stored daily summaries."""
+    path = run_folder(spark, "daily-reach")
+    snapshots.write_table(reach.daily_reach(cleaning.enrich(Workspace(spark, folder).raw)), path)
+    return reach.active_ads(snapshots.read_raw(spark, path))
+
+
+def feature_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Which model inputs have changed since training, to know when a saved model no longer fits."""
+    return drift.feature_drift(Workspace(spark, folder).features)
+
+
 def experiment_readout(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the treatment group did better than control on each metric, and how sure that is."""
     return experiment.experiment_readout(Workspace(spark, folder).cleaned)
@@ -414,6 +461,11 @@ def account_spend_by_currency(spark: SparkSession, folder: str) -> DataFrame:
     return exports.account_spend(Workspace(spark, folder).export_lines)
 
 
+def latest_export_figures(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest reported figures of every ad and day, since exports overlap and correct past days."""
+    return exports.latest_figures(Workspace(spark, folder).export_lines)
+
+
 def clean_exports(spark: SparkSession, folder: str) -> DataFrame:
     """Export rows cleaned like the snapshot table, clipped on their own quantiles."""
     # The clipping bounds take several passes, so the lines are parsed once and kept as columns.

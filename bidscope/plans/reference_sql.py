@@ -448,6 +448,69 @@ FROM ad_performance"""
 PREVIEW_ROWS_SQL = """SELECT CAST(row_number() OVER (ORDER BY row_id) AS INTEGER) AS position, *
 FROM ad_performance ORDER BY row_id LIMIT 5"""
 
+_AD = "market, channel, device, campaign, ad_group, match_type"
+_ONCE = """once AS (SELECT min(row_id) AS row_id, COLUMNS(* EXCLUDE (row_id)) FROM ad_performance GROUP BY ALL)"""
+_KEPT_ONCE = f"{_ONCE}, {KEPT.replace('ad_performance', 'once')}"
+
+BID_HISTORY_SQL = f"""WITH {_ONCE}, runs AS (
+  SELECT *, lag(bid_old) OVER ad AS before, row_number() OVER ad AS place
+  FROM once WHERE date IS NOT NULL AND bid_old IS NOT NULL
+  WINDOW ad AS (PARTITION BY {_AD} ORDER BY date, row_id)
+), numbered AS (
+  SELECT *, sum(CASE WHEN before = bid_old THEN 0 ELSE 1 END) OVER (PARTITION BY {_AD} ORDER BY place) AS period FROM runs
+)
+SELECT {_AD}, CAST(period AS BIGINT) AS period, first(bid_old) AS bid, arg_min(before, place) FILTER (before IS NOT NULL AND before <> bid_old) AS previous_bid,
+  min(date), max(date), count(*), coalesce(sum(impressions), 0), coalesce(sum(CASE WHEN clicks > impressions THEN impressions ELSE clicks END), 0),
+  coalesce(sum(cost), 0), coalesce(sum(conversions), 0), coalesce(sum(revenue), 0)
+FROM numbered GROUP BY {_AD}, period"""
+
+_SAME_AD = " AND ".join(f"nullif(f.{c}, '') IS NOT DISTINCT FROM nullif(r.{c}, '')" for c in _AD.split(", "))
+BIDS_IN_FORCE_SQL = _with(
+    _TO_RECS,
+    f"""SELECT r.row_id, r.date, r.bid_old, max(f.date) AS file_date, arg_max(f.bid_new, (f.date, f.row_id)) AS file_bid
+FROM recs r LEFT JOIN recs f ON f.date < r.date AND f.bid_old IS NOT NULL AND f.bid_new IS NOT NULL AND {_SAME_AD}
+WHERE r.date IS NOT NULL GROUP BY r.row_id, r.date, r.bid_old""",
+)
+
+#: Without the column `elasticity`, which is an estimate.
+ELASTICITY_SLOPES_SQL = f"""WITH {_KEPT_ONCE}, logs AS (
+  SELECT *, ln(bid_old) AS x, ln(clicks) AS y FROM kept WHERE clicks > 0 AND bid_old > 0
+), apart AS (
+  SELECT market, channel, device, ({_AD}) AS ad, y - avg(y) OVER ad AS y,
+    CASE WHEN min(x) OVER ad = max(x) OVER ad THEN 0 ELSE x - avg(x) OVER ad END AS x
+  FROM logs WINDOW ad AS (PARTITION BY {_AD})
+), sums AS (
+  SELECT market, channel, device, count(*) AS n, count(DISTINCT ad) AS g, sum(x * x) AS xx, sum(x * y) AS xy
+  FROM apart GROUP BY GROUPING SETS ((market, channel, device), ())
+), slopes AS (SELECT *, CASE WHEN xx > 0 THEN xy / xx END AS slope FROM sums)
+SELECT s.market, s.channel, s.device, s.n, s.g, any_value(s.slope),
+  CASE WHEN s.n - s.g >= 2 THEN sqrt(sum((a.y - s.slope * a.x) ** 2) / nullif(s.n - s.g - 1, 0) / any_value(s.xx)) END
+FROM slopes s JOIN apart a ON s.market IS NULL OR (a.market = s.market AND a.channel = s.channel AND a.device = s.device)
+GROUP BY s.market, s.channel, s.device, s.n, s.g"""
+
+UNUSUAL_DAYS_SQL = f"""WITH {_KEPT_ONCE}, dated AS (SELECT * FROM kept WHERE date IS NOT NULL),
+spans AS (SELECT market, channel, device, min(date) AS first FROM dated GROUP BY ALL),
+days AS (
+  SELECT market, channel, device, first, CAST(unnest(generate_series(first, (SELECT max(date) FROM dated), INTERVAL 1 DAY)) AS DATE) AS date FROM spans
+), totals AS (
+  SELECT d.market, d.channel, d.device, d.first, d.date, m.measure,
+    round_even(coalesce(sum(CASE m.measure WHEN 'cost' THEN r.cost WHEN 'revenue' THEN r.revenue ELSE r.conversions END), 0) * 1000000, 0) / 1000000 AS value
+  FROM days d CROSS JOIN (VALUES ('cost'), ('revenue'), ('conversions')) m(measure)
+  LEFT JOIN dated r USING (market, channel, device, date) GROUP BY ALL
+), past AS (
+  SELECT t.*, (SELECT list(p.value) FROM totals p WHERE p.market = t.market AND p.channel = t.channel AND p.device = t.device
+    AND p.measure = t.measure AND p.date < t.date AND p.date >= t.date - 56 AND (t.date - p.date) % 7 = 0) AS before
+  FROM totals t WHERE t.date - 56 >= t.first
+), expected AS (SELECT *, list_aggregate(before, 'median') AS expected FROM past),
+spread AS (SELECT *, list_aggregate(list_transform(before, lambda v: abs(v - expected)), 'median') AS spread FROM expected)
+SELECT market, channel, device, date, measure, value, expected, (value - expected) / (1.4826 * spread) AS score
+FROM spread WHERE spread > 0 AND abs((value - expected) / (1.4826 * spread)) > 3.5"""
+
+ACTIVE_ADS_SQL = f"""WITH {KEPT}, ran AS (SELECT DISTINCT market, date, ({_AD}) AS ad FROM kept WHERE date IS NOT NULL AND impressions > 0)
+SELECT d.market, d.date, count(DISTINCT r.ad) AS active_ads
+FROM (SELECT DISTINCT market, date FROM ran) d JOIN ran r ON r.market = d.market AND r.date BETWEEN d.date - 27 AND d.date
+GROUP BY d.market, d.date"""
+
 ORACLE_SQL = {
     "profile_table": PROFILE_TABLE_SQL,
     "preview_rows": PREVIEW_ROWS_SQL,
@@ -497,4 +560,7 @@ ORACLE_SQL = {
     "segment_lift_by_product_category": SEGMENT_LIFT_BY_PRODUCT_CATEGORY_SQL,
     "kpi_summary_by_experiment_group": KPI_SUMMARY_BY_EXPERIMENT_GROUP_SQL,
     "remove_redeliveries": REMOVE_REDELIVERIES_SQL,
+    "bid_history": BID_HISTORY_SQL,
+    "bids_in_force": BIDS_IN_FORCE_SQL,
+    "unusual_days": UNUSUAL_DAYS_SQL,
 }

@@ -123,6 +123,13 @@ def ingest_exports(lines: DataFrame) -> DataFrame:
     return typed_rows(with_header(lines))
 
 
+def rows_by_account(lines: DataFrame) -> DataFrame:
+    """Typed rows with their currency as text, and `account`, the folder that holds their file."""
+    rows = typed_rows(with_header(lines, header_positions(lines, ("currency",))), ("currency",))
+    folder = F.regexp_extract("file_name", "([^/]+)/[^/]*$", 1)
+    return rows.withColumn("account", F.when(folder != "", folder))
+
+
 def account_spend(lines: DataFrame) -> DataFrame:
     """Spend, conversions and revenue per ad account and currency, which is never converted.
 
@@ -130,9 +137,7 @@ def account_spend(lines: DataFrame) -> DataFrame:
     rows of one account that agree in every column count once, from whatever file
     they come. An account or currency that is not given is a group of its own.
     """
-    rows = typed_rows(with_header(lines, header_positions(lines, ("currency",))), ("currency",))
-    folder = F.regexp_extract("file_name", "([^/]+)/[^/]*$", 1)
-    rows = rows.withColumn("account", F.when(folder != "", folder)).drop(*EXPORT_KEY).distinct()
+    rows = rows_by_account(lines).drop(*EXPORT_KEY).distinct()
     total = lambda c: F.coalesce(F.sum(c), F.lit(0)).alias(c)
     return rows.groupBy("account", "currency").agg(
         F.count(F.lit(1)).alias("rows"),
@@ -142,6 +147,23 @@ def account_spend(lines: DataFrame) -> DataFrame:
     )
 
 
+def latest_figures(lines: DataFrame) -> DataFrame:
+    """The latest reported row of every ad and day, with `reports`, how often it was reported.
+
+    Exports overlap and correct past days. The row from the file with the latest
+    export day counts, which starts the file's name; files without one are
+    the earliest. Of equal days the last file by name counts, and of one file the
+    last line. The order in which files arrive doesn't matter.
+    """
+    rows = rows_by_account(lines)
+    item = ["account", *(n for n, t in SNAPSHOT_FIELDS if isinstance(t, (T.DateType, T.StringType)))]
+    rest = [c for c in rows.columns if c not in item]
+    day = F.regexp_extract("file_name", "(?:^|/)([0-9]{4}-[0-9]{2}-[0-9]{2})[^/]*$", 1)
+    latest = F.max_by(F.struct(*rest), F.struct(F.coalesce(F.try_to_date(day, "yyyy-MM-dd"), F.lit("0001-01-01").cast("date")), *EXPORT_KEY))
+    found = rows.groupBy(*item).agg(latest.alias("latest"), F.count(F.lit(1)).alias("reports")).select(*item, "latest.*", "reports")
+    return found.select(*EXPORT_KEY, "account", "currency", *(n for n, _ in SNAPSHOT_FIELDS), "reports")
+
+
 def quarantine_lines(lines: DataFrame) -> DataFrame:
     """Data lines whose field count differs from their file header's, verbatim.
 

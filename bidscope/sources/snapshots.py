@@ -116,6 +116,15 @@ def read_csv(
 
 #: Rows of one CSV file, which a reader of fields with line breaks takes whole.
 CSV_FILE_ROWS = 2_000_000
+#: Texts are written with their outer spaces, and inner quotes are doubled.
+CSV_OPTIONS = {
+    "header": True,
+    "emptyValue": "",
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "maxRecordsPerFile": CSV_FILE_ROWS,
+}
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
@@ -123,8 +132,7 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
 
     Nulls and empty strings both become empty fields, which `read_csv` reads as null.
     """
-    spaces = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    df.write.mode(mode).options(header=True, emptyValue="", escape='"', maxRecordsPerFile=CSV_FILE_ROWS, **spaces).csv(path)
+    df.write.mode(mode).options(**CSV_OPTIONS).csv(path)
 
 
 def write_table(
@@ -135,7 +143,7 @@ def write_table(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if fmt == "csv":
-        writer = writer.option("header", True).option("escape", '"')
+        writer = writer.options(**CSV_OPTIONS)
     writer.save(path)
 
 

@@ -3,14 +3,17 @@
 import os
 from dataclasses import replace
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from bidscope.operators import bidding, cleaning, model
+from bidscope.plans import queries
 from bidscope.plans.workspace import Workspace
 from bidscope.sources import exports
-from bidscope.sources.snapshots import read_snapshots
+from bidscope.sources.snapshots import SNAPSHOT_SCHEMA, read_snapshots
 from bidscope.streaming import exports as export_stream
+from bidscope.streaming import redeliveries
 from bidscope.streaming import snapshots as stream
 
 
@@ -128,3 +131,41 @@ def test_streamed_bids_need_the_clipping_bounds(spark, saved_model, scratch):
     model.save_model(spark, replace(fitted, bounds={}), path)
     with pytest.raises(ValueError, match="clipping bounds"):
         stream.bid_recommendations(spark, scratch, path, *stream.folders(scratch, "bids"))
+
+
+def test_redeliveries_are_removed_whatever_the_batches(spark, scratch):
+    # (row_id, clicks): equal clicks make equal rows, and the window is 10.
+    rows = [(1, 5), (3, 6), (4, 5), (12, 5), (23, 5), (24, 6), (30, None), (31, None), (33, 5), (60, 5)]
+    want = [1, 3, 23, 24, 30, 60]
+    blank = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in SNAPSHOT_SCHEMA.fields if f.name not in ("row_id", "clicks", "cost"))
+    table = spark.createDataFrame(rows, "row_id long, clicks long").selectExpr("*", "0.1D + 0.2D AS cost", *blank.split(", "))
+    for name, cuts in (("one", [100]), ("many", [3, 12, 24, 31, 100])):
+        landing = os.path.join(scratch, name, "landing")
+        out, ck = stream.folders(os.path.join(scratch, name), "once")
+        low = 0
+        for high in cuts:
+            _deliver(table.where((F.col("row_id") > low) & (F.col("row_id") <= high)), landing)
+            stream.run_to_end(redeliveries.remove_redeliveries(spark, landing, out, ck, window=10))
+            low = high
+        got = spark.read.parquet(out)
+        assert sorted(r.row_id for r in got.collect()) == want
+        assert got.join(table, "row_id", "left_semi").where("cost <> 0.1D + 0.2D").count() == 0 and got.columns == SNAPSHOT_SCHEMA.fieldNames()
+
+
+def test_streamed_rows_equal_those_of_the_whole_table(spark, small_folder, scratch):
+    raw = read_snapshots(spark, os.path.join(small_folder, "ad_performance.parquet"))
+    landing = os.path.join(scratch, "landing")
+    _deliver(raw, landing)
+    out, ck = stream.folders(scratch, "once")
+    stream.run_to_end(redeliveries.remove_redeliveries(spark, landing, out, ck))
+    want = queries.remove_redeliveries(spark, small_folder).drop("deliveries")
+    got = spark.read.parquet(out)
+    assert got.count() == want.count() and got.exceptAll(want).count() == 0
+
+
+def test_remembered_deliveries_stay_few():
+    known, last = np.zeros(0, redeliveries.DIGEST), np.zeros(0, np.int64)
+    for start in range(0, 1_000, 50):
+        ids = np.arange(start, start + 50)
+        first, known, last = redeliveries.first_deliveries(ids.astype(redeliveries.DIGEST), ids, known, last, 100)
+        assert first.all() and len(known) <= 101
