@@ -41,17 +41,23 @@ def bit_table(seeds: DataFrame) -> np.ndarray:
     return table.view(np.uint64)
 
 
-def _seeder(keys: list[str], n: int, table: np.ndarray | None = None):
-    """A function for mapInArrow: the `n`-word seeds of each text that are in `table`, with their place.
+def _seeder(keys: list[str], lengths: list[int], table: np.ndarray | None = None):
+    """A function for mapInArrow: the seeds of each text that are in `table`, with their place.
 
-    Rows are (*keys, at, seed, words), `words` being the number of words in the text.
+    Rows are (*keys, at, seed, words), `words` being the number of words in the
+    text. With a table, seeds of all `lengths` are looked up; without one, each
+    text has seeds of the greatest length that fits it.
     """
 
     def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
             words, rows = lower_words(batch.column("text"))
             count = np.bincount(rows, minlength=batch.num_rows)
-            found, at = sequences(words, rows, n)
+            each = [sequences(words, rows, n) for n in lengths]
+            if table is None:
+                right = [np.minimum(count[rows[at]], max(lengths)) == n for n, (_, at) in zip(lengths, each)]
+                each = [(found[r], at[r]) for r, (found, at) in zip(right, each)]
+            found, at = map(np.concatenate, zip(*each))
             if table is not None:
                 slot = (found & np.uint64(len(table) - 1)).astype(np.int64)
                 bit = (found >> np.uint64(SLOT_BITS)) & np.uint64(63)
@@ -97,7 +103,7 @@ def tiles(doc_at: np.ndarray, item_at: np.ndarray, n: int) -> list[tuple[int, in
 
 def _tiler(n: int):
     def tile(group: pa.Table) -> pa.Table:
-        marked = tiles(group["at"].to_numpy(), group["item_at"].to_numpy(), n)
+        marked = tiles(group["at"].to_numpy(), group["item_at"].to_numpy(), min(n, group["item_words"][0].as_py()))
         one = group.slice(0, 1).select(["doc", "text_key", "item", "item_words"])
         kind = pa.list_(pa.struct([("doc_word", pa.int64()), ("item_word", pa.int64()), ("words", pa.int64())]))
         spans = [{"doc_word": d, "item_word": i, "words": size} for d, i, size in sorted(marked)]
@@ -116,20 +122,22 @@ def contained_items(
     in matches) and `tiles` (place in the document, place in the item and
     length of each match, in words). Case and punctuation don't count.
 
-    Null texts count as empty and match nothing, as do items of fewer than
-    `seed_words` words. Repeated document rows give one row, and so do repeated
+    Null texts count as empty and match nothing. Items of fewer than
+    `seed_words` words match where all their words stand together. Repeated document rows give one row, and so do repeated
     items with the same id and text. Rows with a null id are kept with that
     null. Other columns are ignored.
     """
     kinds = {"doc": docs.schema[doc].dataType.simpleString(), "item": items.schema[item].dataType.simpleString()}
     texts = items.select(F.col(item).alias("item"), F.coalesce(text, F.lit("")).alias("text")).distinct()
     wanted = texts.withColumn("item_key", F.xxhash64("text")).mapInArrow(
-        _seeder(["item", "item_key"], seed_words), f"item {kinds['item']}, item_key long, at long, seed long, words long"
+        _seeder(["item", "item_key"], list(range(1, seed_words + 1))), f"item {kinds['item']}, item_key long, at long, seed long, words long"
     )
     wanted = stored(wanted, "benchmark-seeds").withColumnsRenamed({"at": "item_at", "words": "item_words"})
+    # One number for each seed length that occurs.
+    lengths = [r[0] for r in wanted.select(F.least("item_words", F.lit(seed_words))).distinct().collect()] or [seed_words]
     found = docs.select(F.col(doc).alias("doc"), F.coalesce(text, F.lit("")).alias("text")).withColumn("text_key", F.xxhash64("text"))
     found = found.mapInArrow(
-        _seeder(["doc", "text_key"], seed_words, bit_table(wanted)), f"doc {kinds['doc']}, text_key long, at long, seed long, words long"
+        _seeder(["doc", "text_key"], lengths, bit_table(wanted)), f"doc {kinds['doc']}, text_key long, at long, seed long, words long"
     )
     shared = found.drop("words").join(wanted, "seed")
     tiled = shared.groupBy("doc", "text_key", "item", "item_key").applyInArrow(

@@ -7,7 +7,9 @@ Hashes have 64 bits and are the same in every process.
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +29,10 @@ def _set(chars: str) -> np.ndarray:
 
 #: Bytes that separate words where words are runs of anything but white space.
 SPACE = _set(" \t\n\v\f\r")
-#: Bytes of words where punctuation separates too; bytes of non-ASCII characters belong to words.
+#: Code points of scripts that write words without spaces between them: Thai and Lao, Tibetan, Myanmar,
+#: Khmer, kana, and Chinese characters. Each of their characters counts as a word.
+UNSPACED = ((0x0E00, 0x0FFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3040, 0x30FF), (0x31F0, 0x31FF), (0x3400, 0x9FFF), (0xF900, 0xFAFF), (0xFF66, 0xFF9D), (0x20000, 0x3FFFF))
+#: Bytes of words where punctuation separates too; `word_bytes` looks closer at characters outside ASCII.
 LETTER = _set("0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ") | (np.arange(256) >= 128)
 
 
@@ -53,15 +58,46 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, at - at[0]
 
 
+@cache
+def _kinds() -> np.ndarray:
+    """For each code point: 0 for letters, digits and marks, 1 for separators, 2 for characters that are words themselves."""
+    kinds = np.array([unicodedata.category(chr(c))[0] not in "LMN" for c in range(0x40000)], np.uint8)
+    for first, last in UNSPACED:
+        kinds[first : last + 1][kinds[first : last + 1] == 0] = 2
+    return kinds
+
+
+def word_bytes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which bytes of UTF-8 text belong to words, and where a word starts although the byte before belongs to one."""
+    inside, cut = LETTER[data], np.zeros(len(data) + 4, bool)
+    at = np.flatnonzero(data >= 0xC2)
+    if len(at):
+        rest = np.concatenate([data, np.zeros(3, np.uint8)]).astype(np.int64)
+        size = 2 + (data[at] >= 0xE0) + (data[at] >= 0xF0)
+        code = rest[at] & np.array([0, 0, 0x1F, 0x0F, 0x07])[size]
+        for k in (1, 2, 3):
+            code = np.where(size > k, code << 6 | rest[at + k] & 0x3F, code)
+        kind = _kinds()[np.minimum(code, 0x3FFFF)]
+        for k in range(4):
+            inside[(at + k)[(kind == 1) & (size > k)]] = False
+        own = kind == 2
+        cut[at[own]] = cut[(at + size)[own]] = True
+    return inside, cut[: len(data)]
+
+
 def segments(data: np.ndarray, offsets: np.ndarray, member: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start, end and row of each longest run of bytes in `member`; runs end with their row."""
-    inside = member[data]
+    return runs(member[data], np.zeros(len(data), bool), offsets)
+
+
+def runs(inside: np.ndarray, cut: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and row of each longest run of bytes that are `inside`; runs end before a `cut` and with their row."""
     first = inside.copy()
-    first[1:] &= ~inside[:-1]
-    heads = offsets[:-1][offsets[:-1] < len(data)]
+    first[1:] &= ~inside[:-1] | cut[1:]
+    heads = offsets[:-1][offsets[:-1] < len(inside)]
     first[heads] = inside[heads]
     last = inside.copy()
-    last[:-1] &= ~inside[1:]
+    last[:-1] &= ~inside[1:] | cut[1:]
     tails = offsets[1:][offsets[1:] > 0] - 1
     last[tails] = inside[tails]
     starts = np.flatnonzero(first)
@@ -109,7 +145,10 @@ def sequences(words: np.ndarray, rows: np.ndarray, n: int) -> tuple[np.ndarray,
 
 
 def lower_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and rows of all words in lower case, without punctuation."""
+    """Hashes and rows of all words in lower case, without punctuation.
+
+    Where a script has no spaces between words, each character is a word.
+    """
     data, offsets = text_bytes(pc.utf8_lower(texts))
-    starts, ends, rows = segments(data, offsets, LETTER)
+    starts, ends, rows = runs(*word_bytes(data), offsets)
     return hash_segments(data, starts, ends), rows

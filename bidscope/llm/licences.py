@@ -40,7 +40,7 @@ SENTENCES = {
     "mit0-grant": "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction including without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit persons to whom the software is furnished to do so",
     "mit-notice": "the above copyright notice and this permission notice(?: including the next paragraph)? shall be included in all copies or substantial portions of the software",
     "apache-terms": "you may not use this file except in compliance with the license",
-    "apache-copy": "you may obtain a copy of the license at(?: https? www apache org licenses license 2 0)?",
+    "apache-copy": "you may obtain a copy of the license at https? www apache org licenses license 2 0(?: html| txt)?",
     "bsd-grant": "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met",
     "bsd-source": "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer",
     "bsd-advert": "all advertising materials mentioning features or use of this software must display the following acknowledge?ment",

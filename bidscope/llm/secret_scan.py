@@ -14,9 +14,11 @@ import re
 import uuid
 from collections.abc import Iterator
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from bidscope.llm.tables import stored
 from bidscope.session import run_folder
@@ -28,14 +30,23 @@ RULES = (
     ("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     ("access", r"AKIA[A-Z0-9]+", 0, 20),
     ("hex", r"[0-9a-f]{24,}", 0, 24),
-    # Header lines may come first, and line breaks may be escaped, as in JSON.
+    # Header lines may come first, and line breaks may be escaped, as in JSON. No part
+    # gives back what it took, so that a key without an end costs one pass.
     (
         "private_key",
-        r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:(?:[\r\n]|\\+[rn])+[ \t]*[A-Za-z][A-Za-z0-9-]*:[^\r\n\\]*)*(?:[A-Za-z0-9+/=\s]|\\+[rnt/])+-----END [A-Z ]*PRIVATE KEY-----",
+        r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----(?:(?:[\r\n]|\\++[rn])++[ \t]*+[A-Za-z][A-Za-z0-9-]*+:(?:(?!-----)[^\r\n\\])*+)*+"
+        r"(?:[A-Za-z0-9+/=\s]|\\++[rnt/])++-----END [A-Z ]{0,40}PRIVATE KEY-----",
+        0,
+        0,
+    ),
+    # Each run of token characters is looked at once: whether two more parts follow it, and then for its first `eyJ`.
+    (
+        "web_token",
+        r"(?<![A-Za-z0-9_-])(?=[A-Za-z0-9_-]*+\.[A-Za-z0-9_-]{10,}+\.[A-Za-z0-9_-]{10})[A-Za-z0-9_-]*?"
+        r"(?P<span>eyJ[A-Za-z0-9_-]{10,}+\.[A-Za-z0-9_-]{10,}+\.[A-Za-z0-9_-]{10,}+)",
         0,
         0,
     ),
-    ("web_token", r"eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}", 0, 0),
     ("platform_token", r"(?:gh[pousr]_[A-Za-z0-9]{36,}|xox[abprs]-[A-Za-z0-9-]{10,}|glpat-[A-Za-z0-9_-]{20,})", 0, 0),
 )
 SPANS = "array<struct<kind: string, start: int, end: int>>"
@@ -50,12 +61,15 @@ def find_secrets(text: str, rules=RULES) -> list[dict]:
     """Spans of all secrets in `text`, by start, then in the order of the rules.
 
     Places are in characters, `end` is exclusive. Spans of one rule never overlap.
+    A span is a whole match, or its group `span` if the pattern has one.
     """
     found = []
     for order, (kind, pattern, group, least) in enumerate(rules):
-        for m in re.compile(pattern, re.ASCII).finditer(text):
+        compiled = re.compile(pattern, re.ASCII)
+        whole = "span" if "span" in compiled.groupindex else 0
+        for m in compiled.finditer(text):
             if m.end(group) - m.start(group) >= least:
-                found.append((m.start(), order, {"kind": kind, "start": m.start(), "end": m.end()}))
+                found.append((m.start(whole), order, {"kind": kind, "start": m.start(whole), "end": m.end(whole)}))
     return [span for _, _, span in sorted(found, key=lambda f: f[:2])]
 
 
@@ -103,6 +117,22 @@ def scan_documents(docs: DataFrame, doc: str = "doc_id", text: str = "text", led
     return versions.join(found, "blob", "left").select(F.col("doc").alias(doc), "blob", F.coalesce("spans", empty).alias("spans"))
 
 
+def without_secrets(text: str, spans: list[tuple[str, int, int]]) -> str:
+    """`text` with each span (kind, start, end), sorted by start, replaced by its kind in brackets."""
+    parts, done = [], 0
+    for kind, start, end in spans:
+        if start >= done:
+            parts += [text[done:start], f"[{kind}]"]
+        done = max(done, end)
+    return "".join([*parts, text[done:]])
+
+
+@F.pandas_udf(StringType())
+def _redact(texts: pd.Series, spans: pd.Series) -> pd.Series:
+    split = lambda s: [(kind, int(start), int(end)) for kind, start, end in (span.split(":") for span in s.split(","))]
+    return pd.Series([None if s is None else without_secrets(t, split(s)) for t, s in zip(texts, spans)], dtype=object)
+
+
 def redacted(docs: DataFrame, spans: DataFrame, text: str = "text", blob: str = "blob") -> DataFrame:
     """`docs` with every secret in column `text` replaced by its kind in brackets.
 
@@ -111,17 +141,10 @@ def redacted(docs: DataFrame, spans: DataFrame, text: str = "text", blob: str =
     kind of the first. All columns and rows stay, and other texts don't change.
     """
     given = docs.select(F.struct("*").alias("row"), F.sha2(F.coalesce(text, F.lit("")), 256).alias("blob_"))
-    marks = spans.select(F.col(blob).alias("blob_"), F.col("spans").alias("spans_")).where(F.size("spans_") > 0).dropDuplicates(["blob_"])
+    listed = F.array_join(F.transform("spans", lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    marks = spans.where(F.size("spans") > 0).select(F.col(blob).alias("blob_"), listed.alias("spans_")).dropDuplicates(["blob_"])
     joined = given.join(marks, "blob_", "left")
     whole = F.col("row").getField(text)
-    step = lambda state, s: F.when(
-        s["start"] >= state["end"],
-        F.struct(
-            F.concat(state["text"], F.substring(whole, state["end"] + 1, s["start"] - state["end"]), F.lit("["), s["kind"], F.lit("]")).alias("text"),
-            s["end"].alias("end"),
-        ),
-    ).otherwise(F.struct(state["text"].alias("text"), F.greatest(state["end"], s["end"]).alias("end")))
-    begin = F.struct(F.lit("").alias("text"), F.lit(0).alias("end"))
-    clean = F.aggregate("spans_", begin, step, lambda s: F.concat(s["text"], F.substring(whole, s["end"] + 1, F.length(whole))))
-    fields = [F.coalesce(clean, whole).alias(c) if c == text else F.col("row").getField(c).alias(c) for c in docs.columns]
-    return joined.select(*fields)
+    # Texts without secrets don't leave the JVM.
+    clean = F.coalesce(_redact(F.when(F.col("spans_").isNotNull(), whole), "spans_"), whole)
+    return joined.select(*(clean.alias(c) if c == text else F.col("row").getField(c).alias(c) for c in docs.columns))

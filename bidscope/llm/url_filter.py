@@ -18,6 +18,8 @@ from bidscope.llm.tables import stored
 DEPTH = 6
 #: A segment below this share of its siblings' URLs is variable.
 MIN_SHARE = 0.05
+#: So is one with fewer URLs, as on small hosts.
+MIN_URLS = 3
 #: Sibling templates are merged when their shares of bad URLs differ by fewer standard errors.
 MERGE_ERRORS = 2.0
 #: Weight of the prior, in URLs, and its share of bad ones.
@@ -50,7 +52,7 @@ def path_templates(shapes: DataFrame) -> DataFrame:
     """Adds `template` and `parent` to rows (host, shape, urls): one row per host and shape.
 
     Level by level, a segment stays if it has at least MIN_SHARE of the URLs
-    that agree with it so far, and is a wildcard otherwise. At most
+    that agree with it so far, and MIN_URLS of them, and is a wildcard otherwise. At most
     1 / MIN_SHARE segments stay below a template; they are found by sums and
     joined back, so that no task holds all URLs of a host.
     """
@@ -60,7 +62,7 @@ def path_templates(shapes: DataFrame) -> DataFrame:
         rows = rows.withColumn("part", F.get("parts", F.lit(k)))
         segments = rows.groupBy("host", "template", "part").agg(F.sum("urls").alias("own"))
         totals = segments.groupBy("host", "template").agg(F.sum("own").alias("total"))
-        usual = segments.join(totals, ["host", "template"]).where(F.col("own") >= MIN_SHARE * F.col("total"))
+        usual = segments.join(totals, ["host", "template"]).where((F.col("own") >= MIN_SHARE * F.col("total")) & (F.col("own") >= MIN_URLS))
         usual = usual.select("host", "template", "part", F.lit(True).alias("usual"))
         rows = rows.join(usual, ["host", "template", "part"], "left")
         step = F.concat("template", F.lit("/"), F.when(F.col("usual"), F.col("part")).otherwise("*"))

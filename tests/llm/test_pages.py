@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import itertools
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -60,6 +61,31 @@ def test_markup_furniture_goes_and_article_stays():
     assert main_text.text_lines("a < b <!-- x --> c <") == (["a < b c <"], False)
 
 
+@pytest.mark.parametrize(
+    "page, want",
+    [
+        ("<article>Text</article><section class='comments'><article>First!</article></section>", ["Text"]),
+        ("<div>Text</div><aside><article>Teaser</article></aside>", ["Text"]),
+        ("<article><div class='social-science'>One</div><p class='menu-item'>Two</p><p class='share-buttons'>Tell</p></article>", ["One", "Two"]),
+        ("<article>One<div class='share'>Share this<p>Two</p><p>Three</p></article><footer>End</footer>", ["One", "Two", "Three"]),
+        ("<nav><ul><li>Menu<li>More<article>Text</article>", ["Text"]),
+        ("<div>One<nav>Menu</div><p>Two", ["One", "Two"]),
+        ("<ul><li class=ad>Buy<li>One</ul><p>Two <b>three</i></b> four", ["One", "Two three four"]),
+        ("<div class='post'><div id='comments-area'>Nice<div>one</div></div>Text</div>", ["Text"]),
+    ],
+)
+def test_furniture_is_told_from_content(page, want):
+    assert main_text.text_lines(page)[0] == want
+
+
+def test_deep_and_long_pages_take_little_time():
+    started = time.monotonic()
+    assert main_text.text_lines("<div>" * 300_000 + "Text" + "</b></p>" * 300_000)[0] == ["Text"]
+    assert main_text.text_lines("<aside>" * 200_000 + "Text" + "</aside>" * 200_000)[0] == []
+    assert main_text.text_lines("<p>a b</p>" * 200_000)[0] == ["a b"] * 200_000
+    assert time.monotonic() - started < 60
+
+
 def test_shared_lines_are_a_longest_common_subsequence():
     for a, b in itertools.product(itertools.product("xyz", repeat=4), itertools.product("xyz", repeat=4)):
         found = sorted(main_text.shared_lines(list(a), list(b)))
