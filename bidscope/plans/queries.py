@@ -23,9 +23,23 @@ from bidscope.session import checkpoint_root, run_folder
 from bidscope.sources import bid_upload, exports, snapshots
 from bidscope.sources.attempts import new_attempt
 
-#: Trees of the model in the analyses below, which fit it anew each time. The
-#: staged run takes its number from the caller, and by default all of MODEL_PARAMS.
-ANALYSIS_TREES = 20
+#: Trees of the stored model that the analyses share; `run_stages` fits all of MODEL_PARAMS unless told otherwise.
+MODEL_TREES = 100
+#: Trees of the models that are only compared with each other.
+COMPARED_TREES = 20
+
+
+def _stages(spark: SparkSession, folder: str, until: str) -> dict[str, dict]:
+    """The stored stages over the tables of `folder`, up to `until`.
+
+    They lie under the checkpoint root in a folder named after the input folder.
+    All analyses share them, so each stage runs once for each state of the
+    input files, and a stopped run is resumed.
+    """
+    ws = Workspace(spark, folder)
+    name = "run-all-" + hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:12]
+    out = os.path.join(checkpoint_root(spark), "bidscope", name)
+    return stages.run_stages(spark, ws.path("ad_performance"), ws.path("scenarios"), out, model_params={"maxIter": MODEL_TREES}, until=until)
 
 
 # Raw table checks --------------------------------------------------------------
@@ -103,8 +117,8 @@ def season_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_and_engineer(spark: SparkSession, folder: str) -> DataFrame:
-    """The cleaned table: repaired, filtered, enriched and clipped snapshots."""
-    return Workspace(spark, folder).cleaned
+    """The cleaned table as stored: repaired, filtered, enriched and clipped snapshots."""
+    return spark.read.parquet(_stages(spark, folder, "clean")["clean"]["path"])
 
 
 # Split and features ----------------------------------------------------------------
@@ -119,8 +133,9 @@ def split_sizes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def prepare_splits(spark: SparkSession, folder: str) -> DataFrame:
-    """Key, split, features and labels of every cleaned row."""
-    return Workspace(spark, folder).features
+    """Key, split, features and labels of every cleaned row, stored by split."""
+    rows = spark.read.parquet(_stages(spark, folder, "split")["split"]["path"])
+    return rows.select("row_id", "split", *(c for c in rows.columns if c not in ("row_id", "split")))
 
 
 def feature_roles(spark: SparkSession, folder: str) -> DataFrame:
@@ -477,27 +492,15 @@ def clean_exports(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # Model -----------------------------------------------------------------------------
-def _fit(ws: Workspace) -> tuple[model.FittedModel, DataFrame]:
-    fitted = model.fit_vpc_model(ws.features, {"maxIter": ANALYSIS_TREES})
-    fitted.bounds = ws.bounds.bounds
-    return fitted, ws.features
-
-
-def saved_vpc_model(ws: Workspace) -> tuple[model.FittedModel, str]:
-    """The model fitted on the workspace's train rows, and the new folder under the checkpoint folder that holds it."""
-    fitted, _ = _fit(ws)
-    path = run_folder(ws.spark, "vpc-model")
-    model.save_model(ws.spark, fitted, path)
-    return fitted, path
+def saved_vpc_model(spark: SparkSession, folder: str) -> tuple[model.FittedModel, str]:
+    """The model of the stored run, fitted if there is none for the present input files, and the folder that holds it."""
+    path = _stages(spark, folder, "train")["train"]["model"]
+    return model.load_model(spark, path), path
 
 
 def fit_vpc_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Fit the value-per-click model; train and valid rows, MAE, R² and a mean baseline's MAE.
-
-    The fitted model and its metrics are saved under the checkpoint folder.
-    """
-    fitted, _ = saved_vpc_model(Workspace(spark, folder))
-    return model.metrics_frame(spark, fitted)
+    """Fit and save the value-per-click model; train and valid rows, MAE, R² and a mean baseline's MAE."""
+    return model.metrics_frame(spark, saved_vpc_model(spark, folder)[0])
 
 
 def fit_vpc_model_without_target_inputs(spark: SparkSession, folder: str) -> DataFrame:
@@ -506,68 +509,50 @@ def fit_vpc_model_without_target_inputs(spark: SparkSession, folder: str) -> Dat
     Left out are revenue and clicks, and the ratios that reveal clicks.
     """
     features = Workspace(spark, folder).features.drop("revenue", "clicks", "ctr_calc", "cpc_calc", "cvr_calc")
-    return model.metrics_frame(spark, model.fit_vpc_model(features, {"maxIter": ANALYSIS_TREES}))
+    return model.metrics_frame(spark, model.fit_vpc_model(features, {"maxIter": COMPARED_TREES}))
 
 
 def backtest_vpc_model(spark: SparkSession, folder: str) -> DataFrame:
     """How well the model would have predicted each past quarter from earlier data alone."""
-    return backtest.backtest(Workspace(spark, folder).enriched, {"maxIter": ANALYSIS_TREES})
+    return backtest.backtest(Workspace(spark, folder).enriched, {"maxIter": COMPARED_TREES})
 
 
 def predict_vpc(spark: SparkSession, folder: str) -> DataFrame:
     """Model predictions for every valid and test row."""
-    fitted, features = _fit(Workspace(spark, folder))
-    scored = fitted.predict(features.where(F.col("split").isin("valid", "test")))
+    fitted, _ = saved_vpc_model(spark, folder)
+    scored = fitted.predict(prepare_splits(spark, folder).where(F.col("split").isin("valid", "test")))
     return scored.select("row_id", "split", "value_per_click_pred")
 
 
 def feature_importances(spark: SparkSession, folder: str) -> DataFrame:
     """The model's encoded input features ranked by importance."""
-    fitted, _ = _fit(Workspace(spark, folder))
+    fitted, _ = saved_vpc_model(spark, folder)
     return model.importances_frame(spark, fitted)
 
 
 def model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
-    """Save the model and metrics, load them in a new session, and compare test predictions."""
-    ws = Workspace(spark, folder)
-    fitted, path = saved_vpc_model(ws)
-    fresh = spark.newSession()
-    loaded = model.load_model(fresh, path)
+    """Save the model and its metrics again, load them in a new session, and compare test predictions."""
+    fitted, _ = saved_vpc_model(spark, folder)
+    path = run_folder(spark, "vpc-model")
+    model.save_model(spark, fitted, path)
+    loaded = model.load_model(spark.newSession(), path)
     same = all(fitted.metrics[k] == loaded.metrics[k] for k in ("mae", "r2"))
-    test = ws.features.where(F.col("split") == "test")
-    once = fitted.predict(test).withColumnRenamed("value_per_click_pred", "pred_before")
+    once = fitted.predict(prepare_splits(spark, folder).where("split = 'test'")).withColumnRenamed("value_per_click_pred", "pred_before")
     twice = loaded.predict(once)
     return twice.select("row_id", "pred_before", F.col("value_per_click_pred").alias("pred_after"), F.lit(same).alias("metrics_equal"))
 
 
-def _model_recommendations(ws: Workspace) -> DataFrame:
-    fitted, _ = _fit(ws)
-    test = ws.split.where(F.col("split") == "test")
-    return bidding.recommendations(fitted.predict(test))
-
-
 def train_and_recommend(spark: SparkSession, folder: str) -> DataFrame:
-    """Bid recommendations for test rows from the fitted model's predictions."""
-    return _model_recommendations(Workspace(spark, folder))
+    """Bid recommendations for test rows from the fitted model's predictions, as stored by change, largest first."""
+    return spark.read.parquet(_stages(spark, folder, "train")["train"]["path"])
 
 
 def compare_model_reports(spark: SparkSession, folder: str) -> DataFrame:
-    """The daily comparison when the bids come from the fitted model."""
-    ws = Workspace(spark, folder)
-    ws.use_recommendations(_model_recommendations(ws))
-    return ws.comparison()
+    """The daily comparison when the bids come from the fitted model; its side reports are stored beside it."""
+    path = _stages(spark, folder, "compare")["compare"]["path"]
+    return spark.read.parquet(os.path.join(path, "daily_comparison")).orderBy("date")
 
 
 def run_all_stages(spark: SparkSession, folder: str) -> DataFrame:
-    """Run cleaning, splitting, training and comparison, resuming a stopped run.
-
-    Outputs go to a folder under the checkpoint root named after the input
-    folder, so a rerun finds and resumes the earlier run.
-    """
-    ws = Workspace(spark, folder)
-    name = "run-all-" + hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:12]
-    out = os.path.join(checkpoint_root(spark), "bidscope", name)
-    paths = stages.run_stages(
-        spark, ws.path("ad_performance"), ws.path("scenarios"), out, model_params={"maxIter": ANALYSIS_TREES}
-    )
-    return spark.read.parquet(os.path.join(paths["compare"], "kpi_summary"))
+    """Run cleaning, splitting, training and comparison, resuming a stopped run."""
+    return spark.read.parquet(os.path.join(_stages(spark, folder, "compare")["compare"]["path"], "kpi_summary"))

@@ -23,6 +23,7 @@ every reader, and nothing an earlier run wrote is deleted.
 from __future__ import annotations
 
 import json
+import logging
 import os
 from collections.abc import Callable, Mapping
 
@@ -35,6 +36,7 @@ from bidscope.sources.attempts import file_state, latest_attempt, new_attempt
 from bidscope.sources.snapshots import read_snapshots, write_table
 
 STAGES = ("clean", "split", "train", "compare")
+log = logging.getLogger(__name__)
 
 
 def _mark(spark: SparkSession, out: str, stage: str, info: Mapping) -> None:
@@ -59,8 +61,13 @@ def run_stages(
     out: str,
     scenario: str = DEFAULT_SCENARIO,
     model_params: Mapping | None = None,
-) -> dict[str, str]:
-    """Run (or resume) all four stages; returns each stage's current output folder."""
+    until: str = "compare",
+) -> dict[str, dict]:
+    """Run (or resume) the stages up to `until`; returns what each stage's marker says.
+
+    That is its output folder (`path`) and its report: rows loaded, repaired and
+    kept; rows per split; the model's folder and validation metrics. Reports are logged too.
+    """
     paths = {
         "cleaned": os.path.join(out, "cleaned"),
         "splits": os.path.join(out, "splits"),
@@ -81,6 +88,8 @@ def run_stages(
         return {"path": target, "bounds": bounds.bounds, "quality": cleaning.quality_counts(raw).first().asDict()}
 
     clean_info = run.stage("clean", [inputs], clean)
+    if until == "clean":
+        return run.done
     cleaned = spark.read.parquet(clean_info["path"])
 
     def split() -> dict:
@@ -90,6 +99,8 @@ def run_stages(
         return {"path": target, "n": plan.n, "cuts": [c.__dict__ for c in plan.cuts], "sizes": plan.sizes}
 
     split_info = run.stage("split", [], split)
+    if until == "split":
+        return run.done
     plan = _plan_from(split_info)
 
     def train() -> dict:
@@ -106,6 +117,8 @@ def run_stages(
         return {"path": target, "model": model_path, "extremes": extremes, "metrics": fitted.metrics}
 
     recs = spark.read.parquet(run.stage("train", [params], train)["path"])
+    if until == "train":
+        return run.done
 
     def compare() -> dict:
         scen = projection.get_scenario(spark.read.parquet(scenarios_path), scenario)
@@ -115,14 +128,14 @@ def run_stages(
         return {"path": target, "scenario": scenario}
 
     run.stage("compare", [scenario, file_state(spark, scenarios_path)], compare)
-    return {s: _info(spark, out, s)["path"] for s in STAGES}
+    return run.done
 
 
 class _Run:
     """The stages of one run, each reused if it was made from the same things."""
 
     def __init__(self, spark: SparkSession, out: str):
-        self.spark, self.out, self.before = spark, out, ""
+        self.spark, self.out, self.before, self.done = spark, out, "", {}
 
     def stage(self, name: str, made_from: list, work: Callable[[], dict]) -> dict:
         """What the stage's marker says, after doing its work if needed."""
@@ -132,6 +145,8 @@ class _Run:
             info = {**work(), "made_from": made_from}
             _mark(self.spark, self.out, name, info)
         self.before = info["path"]
+        self.done[name] = info
+        log.info("%s: %s", name, {k: v for k, v in info.items() if k != "made_from"})
         return info
 
 

@@ -70,7 +70,8 @@ def test_backtest_fits_each_quarter_on_earlier_rows(spark):
 
 @pytest.fixture
 def one_tree(monkeypatch):
-    monkeypatch.setattr(queries, "ANALYSIS_TREES", 1)
+    monkeypatch.setattr(queries, "MODEL_TREES", 1)
+    monkeypatch.setattr(queries, "COMPARED_TREES", 1)
 
 
 def test_every_valid_and_test_row_gets_a_prediction(spark, small_folder, one_tree):
@@ -90,7 +91,7 @@ def test_model_without_target_inputs_is_judged_on_the_same_rows(spark, small_fol
     same = lambda r: (r.train_rows, r.valid_rows, pytest.approx(r.baseline_mae))
     assert same(blind) == (full.train_rows, full.valid_rows, full.baseline_mae)
     hidden = {"revenue", "clicks", "ctr_calc", "cpc_calc", "cvr_calc"}
-    assert set(seen[1].numeric) - set(seen[0].numeric) == hidden
+    assert set(queries.saved_vpc_model(spark, small_folder)[0].numeric) - set(seen[0].numeric) == hidden
 
 
 def test_the_baseline_does_not_depend_on_where_bids_come_from(spark, small_folder, one_tree):
