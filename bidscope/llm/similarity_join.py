@@ -8,11 +8,15 @@ pairs, whose Jaccard similarity is then computed on the full sets.
 2. The rows are shuffled on the band hashes. Each bucket links its members to
    its smallest one, so that a bucket of any size adds one row per member.
    Connected buckets form a candidate group.
-3. Only texts of candidate groups are read again. Large groups are dealt into
-   blocks, and each pair of blocks is compared in one task by a matrix product.
-   A task returns the number of similar documents per document and links that
-   connect them, never the pairs themselves.
-4. The verified links are contracted to classes.
+3. Only texts of candidate groups are read again. Documents that share no more
+   than a page template can form a large group without similar pairs, so groups
+   above one block are split: similar sets share one of their rarest sequences,
+   and only documents connected by such sequences stay together.
+4. Groups that are still large are dealt into blocks, and each pair of blocks is
+   compared in one task by a matrix product. A task returns the number of
+   similar documents per document and links that connect them, never the pairs
+   themselves.
+5. The verified links are contracted to classes.
 """
 
 from __future__ import annotations
@@ -34,6 +38,8 @@ RECALL = 0.9999
 #: A block of a candidate group holds about this many documents and characters.
 BLOCK_ROWS = 800
 BLOCK_CHARS = 4_000_000
+#: How common sequences are is counted in this many slots, by hash; the driver holds one number for each.
+SLOTS = 1 << 20
 
 
 def choose_bands(threshold: float, recall: float, most: int = 128) -> tuple[int, int]:
@@ -92,6 +98,83 @@ def _signer(n: int, bands: int, rows: int):
     return sign
 
 
+def _slot_counter(n: int):
+    """A function for mapInArrow: how often the sequences of each slot occur in the task's texts."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(SLOTS, np.int64)
+        for batch in text_slices(batches, "text"):
+            found, _ = shingle_sets(batch.column("text"), n)
+            total += np.bincount((found % np.uint64(SLOTS)).astype(np.int64), minlength=SLOTS)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["slot", "uses"])
+
+    return count
+
+
+def rarest(found: np.ndarray, of: np.ndarray, uses: np.ndarray, threshold: float) -> np.ndarray:
+    """Positions of each set's rarest elements, so many that sets with `threshold` similarity share one.
+
+    Such sets share at least `threshold` of the elements of either. If a set's
+    elements are in any order that is the same for all sets, its first shared
+    element has all other shared ones behind it, so it can't come later than
+    after the elements that need not be shared.
+    """
+    order = np.lexsort((found, uses[(found % np.uint64(len(uses))).astype(np.int64)], of))
+    size = np.bincount(of)
+    place = np.arange(len(of)) - (np.cumsum(size) - size)[of]
+    return order[place <= (size - np.ceil(threshold * size - 1e-9))[of]]
+
+
+def _rarest_finder(n: int, threshold: float, uses: np.ndarray):
+    """A function for mapInArrow: the rarest sequences of each text of (root, set_id, text)."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, "text"):
+            found, of = shingle_sets(batch.column("text"), n)
+            at = rarest(found, of, uses, threshold)
+            row = pa.array(of[at])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("root").take(row), batch.column("set_id").take(row), pa.array(found[at].view(np.int64))], ["root", "set_id", "sequence"]
+            )
+
+    return find
+
+
+def connected(keyed: DataFrame, *key: str) -> DataFrame:
+    """Groups of `set_id` that are connected by equal keys: one row (set_id, root) per set with a partner.
+
+    Each key links its sets to the smallest one, so a key of any size adds one row per set.
+    """
+    shared = keyed.groupBy(*key).agg(F.min("set_id").alias("lead"), F.max("set_id").alias("last")).where("lead < last")
+    groups = components(keyed.join(shared.drop("last"), [*key]), "set_id", "lead")
+    return groups.unionByName(groups.select(F.col("root").alias("node"), "root").distinct()).withColumnRenamed("node", "set_id")
+
+
+def block_counts(members: DataFrame) -> DataFrame:
+    """The number of blocks of each candidate group."""
+    size = members.groupBy("root").agg(F.count(F.lit(1)).alias("n"), F.sum("chars").alias("chars"))
+    blocks = F.ceil(F.greatest(F.col("n") / BLOCK_ROWS, F.col("chars") / BLOCK_CHARS, F.lit(1)))
+    return size.select("root", blocks.cast("int").alias("blocks"))
+
+
+def split_groups(members: DataFrame, words: int = WORDS, threshold: float = THRESHOLD) -> DataFrame:
+    """The candidates `members` (set_id, root, text, chars, ...) with groups above one block split.
+
+    Sets that can't be similar to any other of their group are left out. No
+    similar pair is separated. Common sequences are told from rare ones by
+    counts over all texts of such groups.
+    """
+    large = block_counts(members).where("blocks > 1").select("root")
+    texts = members.join(large, "root", "left_semi").select("root", "set_id", "text")
+    counts = texts.select("text").mapInArrow(_slot_counter(words), "slot long, uses long").groupBy("slot").agg(F.sum("uses").alias("uses")).toArrow()
+    uses = np.zeros(SLOTS, np.int64)
+    uses[counts["slot"].to_numpy()] = counts["uses"].to_numpy()
+    keyed = stored(texts.mapInArrow(_rarest_finder(words, threshold, uses), "root long, set_id long, sequence long"), "rarest")
+    parts = connected(keyed, "root", "sequence")
+    return members.join(large, "root", "left_anti").unionByName(members.drop("root").join(parts, "set_id"))
+
+
 def similar(found: np.ndarray, of: np.ndarray, n: int, threshold: float) -> np.ndarray:
     """The n x n matrix of which sets have at least `threshold` Jaccard similarity.
 
@@ -166,24 +249,20 @@ def similar_documents(
     )
     held = signed.where("set_id IS NOT NULL")
 
-    keyed = held.select("set_id", F.explode("bands").alias("band"))
-    buckets = keyed.groupBy("band").agg(F.min("set_id").alias("lead"), F.max("set_id").alias("last")).where("lead < last")
-    groups = components(keyed.join(buckets.drop("last"), "band"), "set_id", "lead")
-    groups = groups.unionByName(groups.select(F.col("root").alias("node"), "root").distinct())
+    groups = connected(held.select("set_id", F.explode("bands").alias("band")), "band")
 
     sets = held.groupBy("set_id").agg(
         F.min(F.struct("doc", "text_key")).alias("one"), F.min("doc").alias("copy_id"), F.count(F.lit(1)).alias("copies")
     )
     sets = stored(sets, "sets")
-    members = sets.join(groups.withColumnRenamed("node", "set_id"), "set_id").select("set_id", "root", "copies", "one.*")
+    members = sets.join(groups, "set_id").select("set_id", "root", "copies", "one.*")
     members = members.withColumnsRenamed({"doc": "doc_", "text_key": "key_"})
     members = texts.join(members, F.col("doc").eqNullSafe(F.col("doc_")) & (F.col("text_key") == F.col("key_")))
-    members = stored(members.select("set_id", "root", "copies", "text"), "candidates")
+    members = stored(members.select("set_id", "root", "copies", "text", F.length("text").alias("chars")), "candidates")
+    members = split_groups(members, words, threshold)
 
-    size = members.groupBy("root").agg(F.count(F.lit(1)).alias("n"), F.sum(F.length("text")).alias("chars"))
-    size = size.select("root", F.ceil(F.greatest(F.col("n") / BLOCK_ROWS, F.col("chars") / BLOCK_CHARS)).cast("int").alias("blocks"))
-    dealt = members.join(size, "root").withColumn("block", F.pmod(F.xxhash64("set_id"), F.greatest("blocks", F.lit(1))).cast("int"))
-    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.greatest("blocks", F.lit(1)) - 1)))
+    dealt = members.join(block_counts(members), "root").withColumn("block", F.pmod(F.xxhash64("set_id"), "blocks").cast("int"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     dealt = dealt.select(
         "root", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "set_id", "copies", "text"
     )
