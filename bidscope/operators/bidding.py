@@ -7,6 +7,8 @@ limits win over the ±20% rule, so a bid can move further than 20%.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -52,8 +54,8 @@ def apply_bid_caps(df: DataFrame) -> DataFrame:
     return df.withColumn("bid_new", clamp(proposed, F.col("bid_cap_min"), F.col("bid_cap_max")))
 
 
-def recommendations(scored: DataFrame, key: str = "row_id") -> DataFrame:
-    """Bid recommendations for scored test rows (`value_per_click_pred` present).
+def recommendations(scored: DataFrame, key: str = "row_id", extra: Sequence[str] = ()) -> DataFrame:
+    """Bid recommendations for scored test rows (`value_per_click_pred` present), with columns `extra` as given.
 
     `change_pct` = (bid_new - bid_old) / max(bid_old, eps), as a fraction.
     """
@@ -65,7 +67,7 @@ def recommendations(scored: DataFrame, key: str = "row_id") -> DataFrame:
         .withColumn("change_pct", floored_div(F.col("bid_new") - F.col("bid_old"), "bid_old"))
     )
     cols = [key if c == "row_id" else c for c in RECOMMENDATION_COLUMNS]
-    return recs.select(*cols)
+    return recs.select(*cols, *extra)
 
 
 def top_bid_changes(recs: DataFrame, k: int = 5) -> DataFrame:

@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 from bidscope.config import CLIP_COLUMNS, SEASON_FLAGS
 from bidscope.functions.calendar import add_calendar, add_season_flags, label_seasons
 from bidscope.operators import backtest, bid_periods, bidding, budget, cleaning, drift, elasticity, encoding, experiment, model
-from bidscope.operators import projection, reach, reports, splitting, standin, uncertainty, unusual
+from bidscope.operators import projection, reach, reports, retraining, splitting, standin, uncertainty, unusual
 from bidscope.operators.ranking import global_positions
 from bidscope.plans import stages
 from bidscope.plans.workspace import Workspace
 from bidscope.session import checkpoint_root, run_folder
 from bidscope.sources import bid_upload, exports, snapshots
-from bidscope.sources.attempts import new_attempt
+from bidscope.sources.attempts import latest_attempt, new_attempt
 
 #: Trees of the stored model that the analyses share; `run_stages` fits all of MODEL_PARAMS unless told otherwise.
 MODEL_TREES = 100
@@ -29,16 +29,20 @@ MODEL_TREES = 100
 COMPARED_TREES = 20
 
 
+def _run_root(spark: SparkSession, folder: str) -> str:
+    """The folder under the checkpoint root that holds the stored run over the tables of `folder`."""
+    name = "run-all-" + hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:12]
+    return os.path.join(checkpoint_root(spark), "bidscope", name)
+
+
 def _stages(spark: SparkSession, folder: str, until: str) -> dict[str, dict]:
     """The stored stages over the tables of `folder`, up to `until`.
 
-    They lie under the checkpoint root in a folder named after the input folder.
     All analyses share them, so each stage runs once for each state of the
     input files, and a stopped run is resumed.
     """
     ws = Workspace(spark, folder)
-    name = "run-all-" + hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:12]
-    out = os.path.join(checkpoint_root(spark), "bidscope", name)
+    out = _run_root(spark, folder)
     return stages.run_stages(spark, ws.path("ad_performance"), ws.path("scenarios"), out, model_params={"maxIter": MODEL_TREES}, until=until)
 
 
@@ -261,8 +265,19 @@ def cumulative_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def compare_scenario_reports(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily comparison with rolling means and running revenue, under the default scenario."""
-    return Workspace(spark, folder).comparison()
+    """Daily comparison with rolling means and running revenue, under the default scenario.
+
+    The side reports (KPIs, lift by bid bucket and segment, bid response and
+    others) are stored beside it, from the same projection.
+    """
+    ws, path = Workspace(spark, folder), run_folder(spark, "scenario-reports")
+    # Every report reads the split rows or the recommendations, so both are stored once.
+    rows, recs = os.path.join(path, "split_rows"), os.path.join(path, "recommendations")
+    snapshots.write_table(ws.split, rows)
+    split = spark.read.parquet(rows)
+    snapshots.write_table(bidding.recommendations(standin.standin_predictions(split)), recs)
+    stages.write_reports(split, spark.read.parquet(recs), ws.scenario, path)
+    return spark.read.parquet(os.path.join(path, "daily_comparison")).orderBy("date")
 
 
 def kpi_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -311,10 +326,9 @@ def kpi_summary_by_experiment_group(spark: SparkSession, folder: str) -> DataFra
     """KPI summary separately for the control and treatment groups."""
     ws = Workspace(spark, folder)
     group = "experiment_group"
-    aligned = reports.align_baseline(ws.split, ws.recs, extra=(group,))
-    # The projection lacks the group, which each row has in the raw table.
-    proj = ws.projection.select("row_id", "date", "cost_pred", "rev_pred", "conv_pred").join(ws.raw.select("row_id", group), "row_id")
-    return reports.kpi_summary_by_part(aligned, proj, group)
+    recs = bidding.recommendations(ws.standin, extra=(group,))
+    aligned = reports.align_baseline(ws.split, recs, extra=(group,))
+    return reports.kpi_summary_by_part(aligned, projection.project_outcomes(recs, ws.scenario, extra=(group,)), group)
 
 
 def segment_lift_by_product_category(spark: SparkSession, folder: str) -> DataFrame:
@@ -449,7 +463,6 @@ def segment_lift_by_scenario(spark: SparkSession, folder: str) -> DataFrame:
     return reports.segment_lift(ws.aligned, ws.projection_all, "market", scenario=True)
 
 
-
 # Platform exports ------------------------------------------------------------------
 def ingest_exports(spark: SparkSession, folder: str) -> DataFrame:
     """Typed snapshot rows parsed from raw export lines, matched by header name."""
@@ -517,6 +530,34 @@ def backtest_vpc_model(spark: SparkSession, folder: str) -> DataFrame:
     return backtest.backtest(Workspace(spark, folder).enriched, {"maxIter": COMPARED_TREES})
 
 
+def model_in_use(spark: SparkSession, folder: str) -> model.FittedModel:
+    """The model that `retrain_and_publish` last put into use, or the saved one before its first run."""
+    path = latest_attempt(spark, os.path.join(_run_root(spark, folder), "model-in-use"))
+    if path is None:
+        return saved_vpc_model(spark, folder)[0]
+    return model.load_model(spark, spark.read.text(path).first()[0])
+
+
+def retrain_and_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit the model again with newer rows, and use it only if it predicts the newest ones better than the saved model.
+
+    The candidate is stored with its metrics beside the saved model, which stays
+    as it is. A small file written last names the model in use.
+    """
+    saved, saved_path = saved_vpc_model(spark, folder)
+    features = prepare_splits(spark, folder)
+    candidate = retraining.fit_candidate(features, {"maxIter": MODEL_TREES})
+    candidate.bounds = saved.bounds
+    found = retraining.choose(features, saved, candidate)
+    candidate.metrics["test_mae"] = found["candidate"]["mae"]
+    root = _run_root(spark, folder)
+    path = new_attempt(os.path.join(root, "candidates"))
+    model.save_model(spark, candidate, path)
+    used = path if found["candidate"]["published"] else saved_path
+    spark.createDataFrame([(used,)], "path string").coalesce(1).write.text(new_attempt(os.path.join(root, "model-in-use")))
+    return retraining.choice_frame(spark, found)
+
+
 def predict_vpc(spark: SparkSession, folder: str) -> DataFrame:
     """Model predictions for every valid and test row."""
     fitted, _ = saved_vpc_model(spark, folder)

@@ -123,8 +123,7 @@ def run_stages(
     def compare() -> dict:
         scen = projection.get_scenario(spark.read.parquet(scenarios_path), scenario)
         target = new_attempt(paths["reports"])
-        for name, df in compare_reports(cleaned.withColumn("split", plan.split_column()), recs, scen).items():
-            write_table(df, os.path.join(target, name))
+        write_reports(cleaned.withColumn("split", plan.split_column()), recs, scen, target)
         return {"path": target, "scenario": scenario}
 
     run.stage("compare", [scenario, file_state(spark, scenarios_path)], compare)
@@ -171,3 +170,9 @@ def compare_reports(cleaned_split: DataFrame, recs: DataFrame, scenario: project
         "segment_lift_device": reports.segment_lift(aligned, proj, "device"),
         "bid_revenue_points": projection.bid_revenue_points(deltas),
     }
+
+
+def write_reports(cleaned_split: DataFrame, recs: DataFrame, scenario: projection.Scenario, target: str) -> None:
+    """Store every report of `compare_reports` in a folder of its name under `target`."""
+    for name, df in compare_reports(cleaned_split, recs, scenario).items():
+        write_table(df, os.path.join(target, name))

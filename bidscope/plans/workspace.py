@@ -149,6 +149,3 @@ class Workspace:
             reports.daily_projected(self.projection_all, by=("scenario",)),
             by=("scenario",),
         )
-
-    def comparison(self) -> DataFrame:
-        return reports.comparison_table(self.daily)

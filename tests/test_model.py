@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bidscope.config import LABELS
-from bidscope.operators import model, splitting
+from bidscope.operators import model, retraining, splitting
 from bidscope.operators.backtest import backtest
 from bidscope.plans import queries
 from bidscope.plans.workspace import Workspace
@@ -68,6 +68,30 @@ def test_backtest_fits_each_quarter_on_earlier_rows(spark):
     assert got[0][3:] == (1.0, None, 1.0) and got[1][5] == 3.5
 
 
+def test_the_better_model_is_put_into_use(spark, small_folder, scratch, monkeypatch):
+    monkeypatch.setattr(queries, "MODEL_TREES", 2)
+    monkeypatch.setattr(queries, "checkpoint_root", lambda _: scratch)
+    saved, path = queries.saved_vpc_model(spark, small_folder)
+    assert queries.model_in_use(spark, small_folder).metrics == saved.metrics
+    got = {r.model: r for r in queries.retrain_and_publish(spark, small_folder).collect()}
+    labelled = queries.prepare_splits(spark, small_folder).where("value_per_click IS NOT NULL").groupBy("split").count()
+    rows = {r.split: r["count"] for r in labelled.collect()}
+    assert (got["saved"].train_rows, got["candidate"].train_rows) == (rows["train"], rows["train"] + rows["valid"])
+    assert got["saved"].test_rows == got["candidate"].test_rows == rows["test"]
+    assert got["candidate"].published == (got["candidate"].mae < got["saved"].mae) != got["saved"].published
+    used = queries.model_in_use(spark, small_folder)
+    assert used.metrics["train_rows"] == next(r.train_rows for r in got.values() if r.published)
+    assert queries.saved_vpc_model(spark, small_folder)[1] == path
+
+
+def test_an_equal_candidate_is_not_published(fitted):
+    fm, features = fitted
+    same = retraining.choose(features, fm, fm)
+    assert same["saved"]["published"] and not same["candidate"]["published"]
+    none = retraining.choose(features.where("split != 'test'"), fm, fm)
+    assert none["saved"]["published"] and none["candidate"]["test_rows"] == 0
+
+
 @pytest.fixture
 def one_tree(monkeypatch):
     monkeypatch.setattr(queries, "MODEL_TREES", 1)

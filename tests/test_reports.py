@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bidscope.operators import reports
+from bidscope.plans import queries
 from bidscope.plans.workspace import Workspace
 
 
@@ -44,3 +45,15 @@ def test_every_bucket_is_listed(spark, small_folder):
     ws = Workspace(spark, small_folder)
     out = reports.lift_by_bid_bucket(projection.bid_buckets(ws.increases)).collect()
     assert [r.bucket_order for r in out] == [1, 2, 3, 4, 5, 6]
+
+
+def test_side_reports_are_stored_with_the_comparison(spark, small_folder, scratch, monkeypatch):
+    monkeypatch.setattr(queries, "run_folder", lambda *_: scratch)
+    days = queries.compare_scenario_reports(spark, small_folder)
+    stored = lambda name: spark.read.parquet(f"{scratch}/{name}")
+    assert days.count() == queries.daily_comparison(spark, small_folder).count()
+    assert stored("kpi_summary").first() == pytest.approx(queries.kpi_summary(spark, small_folder).first())
+    points = stored("bid_revenue_points").select("row_id").collect()
+    assert sorted(points) == sorted(stored("recommendations").select("row_id").collect())
+    for name in ("lift_by_bid_bucket", "lift_pivot", "bid_response", "segment_lift_market", "segment_lift_channel", "segment_lift_device"):
+        assert stored(name).count() > 0
