@@ -30,9 +30,10 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Null texts count as empty and are rejected. Repeated rows are judged alike.
     """
-    references = quality.language_references(quality.measured(docs, F.lit(0)))
-    measures = quality.measured(docs, F.struct(*(F.col(f"`{c}`") for c in docs.columns)))
-    return quality.judged(measures, stored(references, "references")).where("kept").select("row.*")
+    # Texts are measured once; the references then read the stored measures only, without the texts.
+    measures = stored(quality.measured(docs, F.struct(*(F.col(f"`{c}`") for c in docs.columns))), "measures")
+    references = stored(quality.language_references(measures), "references")
+    return quality.judged(measures, references).where("kept").select("row.*")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
