@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,8 @@ from bidscope.sources.attempts import latest_attempt, new_attempt
 MODEL_TREES = 100
 #: Trees of the models that are only compared with each other.
 COMPARED_TREES = 20
+#: Projected cost that a market may reach, as a multiple of today's.
+MARKET_GROWTH = Decimal("1.05")
 
 
 def _run_root(spark: SparkSession, folder: str) -> str:
@@ -409,6 +412,12 @@ def bids_within_budget(spark: SparkSession, folder: str) -> DataFrame:
     return budget.bids_within_budget(ws.recs, ws.scenario)
 
 
+def bids_within_market_budgets(spark: SparkSession, folder: str) -> DataFrame:
+    """Which recommended bids to apply so that no market costs over 5% more than today, and all together no more than today."""
+    ws = Workspace(spark, folder)
+    return budget.bids_within_market_budgets(ws.recs, ws.scenario, F.col("cost") * MARKET_GROWTH, F.col("cost"))
+
+
 def bid_upload_file(spark: SparkSession, folder: str) -> DataFrame:
     """Write the current bid of every ad segment as CSV for the ad platforms, and read it back.
 

@@ -79,6 +79,46 @@ def test_budget_stops_at_the_first_row_that_does_not_fit(spark):
     assert {r.row_id: r.bid_final for r in got}[6] == 1.0
 
 
+@pytest.mark.parametrize(("growth", "total"), [("1.02", "1.0"), ("1.0", "2.0"), ("0.1", "1.0"), (None, "1.01")])
+def test_bids_within_market_budgets_equal_plain_search(spark, small_folder, growth, total):
+    ws = Workspace(spark, small_folder)
+    recs = ws.recs.withColumn("market", F.when(F.col("market") != "SG", F.col("market")))
+    limit = F.lit(None) if growth is None else F.col("cost") * Decimal(growth)
+    got = budget.bids_within_market_budgets(recs, ws.scenario, limit, F.col("cost") * Decimal(total)).collect()
+    exact = lambda x: Decimal(repr(x)).quantize(Decimal("0.000001"))
+    today = {r.row_id: exact(r.cost) for r in project_outcomes(recs, ws.scenario).select("row_id", "cost").collect()}
+    assert len(got) == len(today)
+
+    usable = [r for r in got if (r.bid_old or 0) > 0 and r.bid_new is not None]
+    want = {r.row_id for r in usable if r.extra_cost <= 0}
+    saved = {}
+    for r in usable:
+        saved[r.market] = saved.get(r.market, 0) + (exact(r.extra_cost) if r.row_id in want else 0)
+    raises = {}
+    for r in usable:
+        if r.extra_cost > 0 and r.gain > 0:
+            raises.setdefault(math.floor(math.log(r.gain / r.extra_cost) * budget.PRICE_STEPS), {}).setdefault(r.market, []).append(r)
+    cost = {m: sum(today[r.row_id] for r in got if r.market == m) for m in {r.market for r in got}}
+    spent, closed = {m: c + saved.get(m, 0) for m, c in cost.items()}, set()
+    for step in sorted(raises, reverse=True):
+        extra = {m: sum(exact(r.extra_cost) for r in rows) for m, rows in raises[step].items() if m not in closed}
+        full = {m for m, x in extra.items() if growth is not None and spent[m] + x > cost[m] * Decimal(growth)}
+        closed |= full
+        extra = {m: x for m, x in extra.items() if m not in full}
+        if sum(spent.values()) + sum(extra.values()) > sum(cost.values()) * Decimal(total):
+            break
+        for m, x in extra.items():
+            spent[m] += x
+            want |= {r.row_id for r in raises[step][m]}
+    assert {r.row_id for r in got if r.applied} == want
+    assert all(r.bid_final == (r.bid_new if r.applied else r.bid_old) for r in got)
+
+
+def test_market_budgets_of_no_rows(spark, small_folder):
+    ws = Workspace(spark, small_folder)
+    assert budget.bids_within_market_budgets(ws.recs.limit(0), ws.scenario, F.col("cost"), F.col("cost")).count() == 0
+
+
 def test_bid_file_keeps_every_text(spark, scratch):
     day = datetime.date(2025, 1, 2)
     texts = ["NA", ' outer "spaces", é ', "two\nlines", "back\\slash", "carriage\r\nreturn", '"', "", None]
