@@ -117,7 +117,7 @@ def clip_bounds(
     """Each column's `lo` and `hi` quantiles of its non-NULL values.
 
     Exact (linear interpolation at position q * (n - 1)) by default, through
-    distributed rank selection; `exact=False` takes one `percentile_approx`
+    distributed rank selection; `exact=False` takes a count and one `percentile_approx`
     pass, for inputs where even that is too much.
     """
     present = [c for c in columns if c in df.columns]

@@ -308,7 +308,15 @@ def approx_quantiles(
     probs: Sequence[float],
     accuracy: int = DEFAULT_ACCURACY,
 ) -> dict[str, list[float | None]]:
-    """Quantiles from one `percentile_approx` pass; rank error at most n / accuracy."""
-    aggs = [F.percentile_approx(c.cast("double"), list(probs), accuracy).alias(n) for n, c in columns.items()]
-    row = df.agg(*aggs).collect()[0]
-    return {n: (list(row[n]) if row[n] is not None else [None] * len(probs)) for n in columns}
+    """Linearly interpolated quantiles from a count and a sketch; rank error at most n / accuracy.
+
+    The count tells which two neighbours to ask the sketch for, so that small
+    inputs get their exact quantiles.
+    """
+    exprs = {name: nan_to_null(c.cast("double")) for name, c in columns.items()}
+    counts = df.agg(*(F.count(e).alias(name) for name, e in exprs.items())).collect()[0].asDict()
+    ranks = {name: sorted({r for q in probs for r in _quantile_ranks(q, n)}) for name, n in counts.items() if n}
+    aggs = [F.percentile_approx(exprs[name], [(r + 0.5) / counts[name] for r in rs], accuracy).alias(name) for name, rs in ranks.items()]
+    row = df.agg(*aggs).collect()[0] if aggs else {}
+    found = {name: dict(zip(rs, row[name])) for name, rs in ranks.items()}
+    return {name: [_interpolate(q, n, found[name]) if n else None for q in probs] for name, n in counts.items()}

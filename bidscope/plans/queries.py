@@ -94,7 +94,7 @@ def clip_bounds(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clip_bounds_approx(spark: SparkSession, folder: str) -> DataFrame:
-    """Approximate clipping bounds from one sketch pass, for very large inputs."""
+    """Approximate clipping bounds from a count and a sketch, for very large inputs."""
     ws = Workspace(spark, folder)
     return cleaning.bounds_frame(spark, cleaning.clip_bounds(_kept(ws), exact=False))
 

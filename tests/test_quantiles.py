@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from bidscope.operators.quantiles import exact_quantiles, select_ranks
+from bidscope.operators.quantiles import approx_quantiles, exact_quantiles, select_ranks
 
 
 def _df(spark, values):
@@ -43,6 +43,16 @@ def test_quantiles_property(spark, values):
     assert got == pytest.approx(list(np.quantile(np.array(values, dtype=float), [0.01, 0.99])))
 
 
+@pytest.mark.parametrize("n", [1, 2, 37, 500, 3000])
+def test_approximate_quantiles_lie_close_to_the_exact_ones(spark, n):
+    values = [float(i * i % 1009 + i) for i in range(n)]
+    df = _df(spark, [*values, None, float("nan")]).withColumn("none", F.lit(None).cast("double"))
+    got = approx_quantiles(df, {"v": F.col("v"), "none": F.col("none")}, [0.01, 0.99])
+    low, high = np.quantile(values, [0.009, 0.011]), np.quantile(values, [0.989, 0.991])
+    assert low[0] <= got["v"][0] <= low[1] and high[0] <= got["v"][1] <= high[1]
+    assert got["none"] == [None, None]
+
+
 def test_empty_column_gives_null_bounds(spark):
     df = spark.createDataFrame([(None,), (None,)], "v double")
     assert exact_quantiles(df, {"v": F.col("v")}, [0.01, 0.99])["v"] == [None, None]
