@@ -6,13 +6,14 @@ after it that are no copies of it, by longest common subsequence, and shared lin
 the site. What the markup itself names is not left to comparison: menus,
 footers, adverts, forms, scripts and reader comments go, and the lines of an
 `article` or `main` element stay, since neighbours often share short paragraphs.
+These pages are compared too, and the lines that they share are counted.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections import Counter
+from collections import Counter, deque
 from collections.abc import Iterable, Iterator
 from itertools import groupby
 
@@ -167,20 +168,30 @@ def text_lines(page: str) -> tuple[list[str], bool]:
     return places.content(lines)
 
 
-def shared_lines(a: list[str], b: list[str]) -> set[int]:
-    """Indices in `a` of a longest common subsequence with `b`.
-
-    Each row of the usual table is one number, with a bit unset where the
-    length grows.
-    """
+def _lengths(a: list[str], b: list[str]) -> Iterator[int]:
+    """The rows of the usual table of longest common subsequences, each as one number with a bit unset where the length grows."""
     at: dict[str, int] = {}
     for j, line in enumerate(b):
         at[line] = at.get(line, 0) | 1 << j
-    full = (1 << len(b)) - 1
-    rows = [full]
+    row = full = (1 << len(b)) - 1
+    yield row
     for line in a:
-        kept = rows[-1] & at.get(line, 0)
-        rows.append(((rows[-1] + kept) | (rows[-1] - kept)) & full)
+        # A line that `b` lacks leaves the row as it is.
+        if line in at:
+            kept = row & at[line]
+            row = ((row + kept) | (row - kept)) & full
+        yield row
+
+
+def count_shared(a: list[str], b: list[str]) -> int:
+    """Length of a longest common subsequence; holds one row of the table only."""
+    row = deque(_lengths(a, b), 1)[0]
+    return len(b) - row.bit_count()
+
+
+def shared_lines(a: list[str], b: list[str]) -> set[int]:
+    """Indices in `a` of a longest common subsequence with `b`."""
+    rows = list(_lengths(a, b))
     i, j, found = len(a), len(b), set()
     while i and j:
         if rows[i] >> (j - 1) & 1:
@@ -211,42 +222,62 @@ def are_copies(a: list[str], b: list[str]) -> bool:
     return changed <= MOST_CHANGED * max(words(a).total(), words(b).total())
 
 
-def without_furniture(site: Iterable[tuple[object, list[str], bool]]) -> Iterator[tuple[object, list[str]]]:
+class MainLines(list):
+    """The lines of a page's main text, of which a neighbouring page has `repeated`, too."""
+
+    def __init__(self, lines: Iterable[str], repeated: int = 0) -> None:
+        super().__init__(lines)
+        self.repeated = repeated
+
+
+class _Run:
+    """A run of copies among the pages of a site, and the fullest page of the run before."""
+
+    def __init__(self, marked: bool, before: list[str]) -> None:
+        self.marked, self.before, self.full = marked, before, []
+        self.pages: list[tuple[object, list[str]]] = []
+        self.known: dict[str, str] = {}
+
+    def add(self, row: object, lines: list[str]) -> None:
+        # Equal lines of a run are held once, so that long runs need little memory.
+        lines = [self.known.setdefault(line, line) for line in lines]
+        self.pages.append((row, lines))
+        self.full = max(self.full, lines, key=len)
+
+    def compared(self, after: list[str]) -> Iterator[tuple[object, MainLines]]:
+        for row, lines in self.pages:
+            if self.marked:
+                yield row, MainLines(lines, max(count_shared(lines, self.before), count_shared(lines, after)))
+            else:
+                gone = shared_lines(lines, self.before) | shared_lines(lines, after)
+                yield row, MainLines(line for k, line in enumerate(lines) if k not in gone)
+
+
+def without_furniture(site: Iterable[tuple[object, list[str], bool]]) -> Iterator[tuple[object, MainLines]]:
     """The pages (row, lines, marked) of one site without the lines that they share with others.
 
     Pages are grouped into runs of copies, and each is compared with the
     fullest page of the run before and of the run after its own. Marked pages
-    stay as they are and are compared with none, since they show no furniture.
+    are compared among themselves, since they show no furniture. Their markup
+    vouches for their lines, so those that they share are counted and stay.
     """
-    before: list[str] = []
-    full: list[str] = []
-    run: list[tuple[object, list[str]]] = []
-    known: dict[str, str] = {}
-
-    def finished(after: list[str]) -> Iterator[tuple[object, list[str]]]:
-        for row, lines in run:
-            gone = shared_lines(lines, before) | shared_lines(lines, after)
-            yield row, [line for k, line in enumerate(lines) if k not in gone]
-
+    runs = {marked: _Run(marked, []) for marked in (False, True)}
     for row, lines, marked in site:
-        if marked:
-            yield row, lines
-            continue
-        if run and not are_copies(full, lines):
-            yield from finished(lines)
-            before, full, run, known = full, [], [], {}
-        # Equal lines of a run are held once, so that long runs need little memory.
-        lines = [known.setdefault(line, line) for line in lines]
-        run.append((row, lines))
-        full = max(full, lines, key=len)
-    yield from finished([])
+        run = runs[marked]
+        if run.pages and not are_copies(run.full, lines):
+            yield from run.compared(lines)
+            run = runs[marked] = _Run(marked, run.full)
+        run.add(row, lines)
+    for run in runs.values():
+        yield from run.compared([])
 
 
 def _differ(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Main text of pages that come sorted by host and path."""
 
     def out(waiting: list[tuple]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.concat_arrays([w[0] for w in waiting]), pa.array([w[1] for w in waiting], pa.string())], ["row", "text"])
+        rows, texts, repeated = zip(*waiting)
+        return pa.RecordBatch.from_arrays([pa.concat_arrays(rows), pa.array(texts, pa.string()), pa.array(repeated, pa.int64())], ["row", "text", "n_repeated"])
 
     def pages():
         for batch in batches:
@@ -257,7 +288,7 @@ def _differ(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     done, size = [], 0
     for _, site in groupby(pages(), key=lambda p: p[0]):
         for row, lines in without_furniture(page[1:] for page in site):
-            done.append((row, "\n".join(lines)))
+            done.append((row, "\n".join(lines), lines.repeated))
             size += len(done[-1][1])
             if size > 4 << 20 or len(done) >= 5000:
                 yield out(done)
@@ -277,7 +308,10 @@ def split_url(url: Column) -> tuple[Column, Column]:
 
 
 def main_texts(pages: DataFrame, row: Column, url: str = "url", page: str = "html") -> DataFrame:
-    """The main text of every page: columns `row` (any column to carry along) and `text`.
+    """The main text of every page: columns `row` (any column to carry along), `text` and `n_repeated`.
+
+    `n_repeated` is the number of lines that an article shares with the page before or
+    after it, whichever is more. Elsewhere such lines are deleted, so it is 0.
 
     Blocks are joined by a line feed. A null page counts as empty and has an empty
     text. Repeated rows are kept, and other columns are ignored.
@@ -289,4 +323,4 @@ def main_texts(pages: DataFrame, row: Column, url: str = "url", page: str = "htm
     given = pages.select(row.alias("row"), host.alias("host"), path.alias("path"), F.coalesce(page, F.lit("")).alias("html"))
     order = ["host", "path", F.xxhash64("html")]
     given = given.repartitionByRange(*order).sortWithinPartitions(*order).select("row", "host", "html")
-    return given.mapInArrow(_differ, f"row {given.schema['row'].dataType.simpleString()}, text string")
+    return given.mapInArrow(_differ, f"row {given.schema['row'].dataType.simpleString()}, text string, n_repeated bigint")

@@ -40,9 +40,9 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
-    """The main text of every web page."""
+    """The main text of every web page, and how many of its lines a neighbouring page has too."""
     texts = main_text.main_texts(table(spark, folder, "pages"), F.struct("page_id", "url"))
-    return texts.select("row.*", "text", F.length("text").cast("long").alias("n_chars"))
+    return texts.select("row.*", "text", F.length("text").cast("long").alias("n_chars"), "n_repeated")
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -118,6 +118,15 @@ def test_pages_of_much_furniture_and_runs_of_copies_lose_it():
     assert dict(main_text.without_furniture([(1, page("ant"), False), (2, page("ant"), False)])) == {1: page("ant"), 2: page("ant")}
 
 
+def test_articles_are_compared_and_keep_what_they_share(spark):
+    page = lambda i: f"<nav>Menu</nav><article><p>Own text {i}.</p><p>Tell your friends</p><p>More {i}.</p></article>"
+    rows = [(i, f"http://h/a/{i}", page(i)) for i in range(3)] + [(7, "http://h/b", "<div>No article</div>"), (8, "http://lonely/", page(8))]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)
+    batches = pages.orderBy("url").selectExpr("page_id row", "split(url, '/')[2] host", "html").coalesce(1).mapInArrow(main_text._differ, "row long, text string, n_repeated long")
+    got = {r.row: (r.text, r.n_repeated) for r in batches.collect()}
+    assert got == {7: ("No article", 0)} | {i: (f"Own text {i}.\nTell your friends\nMore {i}.", int(i != 8)) for i in (0, 1, 2, 8)}
+
+
 # --- archives
 
 
