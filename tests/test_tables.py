@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from bidscope.operators import encoding, splitting
+from bidscope.operators import cleaning, encoding, splitting
 from bidscope.plans import queries
 from bidscope.plans.workspace import Workspace
 from bidscope.sources import exports, snapshots
@@ -67,6 +67,16 @@ def test_redeliveries_are_counted_once(spark, small_folder):
     assert once.select(*snapshots.SNAPSHOT_COLUMNS).distinct().count() == once.count()
 
 
+def test_redeliveries_are_left_out_without_shuffling_whole_rows(spark, small_folder):
+    ws = Workspace(spark, small_folder)
+    once = queries._delivered_once(ws, cleaning.enrich, ("market", "cost"))
+    kept = queries.remove_redeliveries(spark, small_folder).join(ws.enriched.select("row_id"), "row_id", "left_semi")
+    ids = lambda df: sorted(r.row_id for r in df.select("row_id").collect())
+    assert once.columns == ["market", "cost", "row_id"] and ids(once) == ids(kept)
+    moved = [line for line in once._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange" in line]
+    assert len(moved) == 1 and "digest" in moved[0] and "query_theme" not in moved[0]
+
+
 def test_train_bounds_ignore_later_rows(spark, small_folder):
     train = queries.chronological_split(spark, small_folder).where("split = 'train'")
     rows = Workspace(spark, small_folder).enriched.join(train, "row_id", "left_semi").toPandas()
