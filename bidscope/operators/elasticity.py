@@ -30,9 +30,9 @@ def measured_elasticity(rows: DataFrame) -> DataFrame:
         (F.var_pop(y) * F.count(F.lit(1))).alias("yy"),
     )
     sums = [F.sum("n").alias("rows"), F.count(F.lit(1)).alias("ads"), *(F.sum(c).alias(c) for c in ("xx", "xy", "yy"))]
-    found = ads.groupBy(*PARTS).agg(*sums).withColumn("whole", F.lit(False))
-    whole = ads.agg(*sums).where("ads > 0").select(*(F.lit(None).cast("string").alias(c) for c in PARTS), "*", F.lit(True).alias("whole"))
-    found = found.unionByName(whole).withColumn("slope", F.when(F.col("xx") > 0, F.col("xy") / F.col("xx")))
+    # One pass over the ads gives the segments and the whole.
+    found = ads.groupingSets([[F.col(c) for c in PARTS], []], *PARTS).agg(*sums, (F.grouping_id() > 0).alias("whole"))
+    found = found.withColumn("slope", F.when(F.col("xx") > 0, F.col("xy") / F.col("xx")))
     free = F.col("rows") - F.col("ads") - 1
     left = F.greatest(F.col("yy") - F.col("slope") * F.col("xy"), F.lit(0.0))
     found = found.withColumn("std_error", F.when(F.col("slope").isNotNull() & (free >= 1), F.sqrt(left / free / F.col("xx"))))
